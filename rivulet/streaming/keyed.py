@@ -1,0 +1,214 @@
+"""Per-record running state on a stream, one accumulator per key.
+
+Streaming aggregates in update mode merge a micro-batch's rows into one
+output per key, and analytic windows are not allowed on streams, so the
+rolling operators keep their own state with ``applyInPandasWithState``.
+Within a micro-batch a key's rows are gathered, sorted by the order
+columns and scanned with vectorized numpy; the state after the last row
+is stored for the next batch. Micro-batches are bounded by the source's
+trigger limits, which bounds a hot key's share of one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _gather(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def _ints(s: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Values as int64 with a mask of the non-null ones."""
+    mask = s.notna().to_numpy()
+    vals = np.zeros(len(s), dtype=np.int64)
+    vals[mask] = s[mask].astype("int64").to_numpy()
+    return vals, mask
+
+
+def _nullable(values: np.ndarray, valid: np.ndarray) -> pd.Series:
+    return pd.Series(pd.array(np.where(valid, values, 0), dtype="Int64")).where(valid, pd.NA)
+
+
+# ---------------------------------------------------------------------------
+# Running count
+# ---------------------------------------------------------------------------
+
+def running_count(
+    stream: DataFrame, key: str, order: list[str], out_cols: list[str], n: str = "n"
+) -> DataFrame:
+    """Running count of rows per ``key`` in ``order``, one output row per row."""
+    out_schema = T.StructType(
+        [stream.schema[c] for c in out_cols] + [T.StructField(n, T.LongType())]
+    )
+    state_schema = T.StructType([T.StructField("n", T.LongType())])
+
+    def step(k, batches, state: GroupState):
+        pdf = _gather(batches, order)
+        start = state.get[0] if state.exists else 0
+        counts = start + np.arange(1, len(pdf) + 1, dtype=np.int64)
+        state.update((int(counts[-1]),))
+        out = pdf[out_cols].copy()
+        out[n] = counts
+        yield out
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+# ---------------------------------------------------------------------------
+# Running sum, max, min, arg-max, arg-min
+# ---------------------------------------------------------------------------
+
+_AGG_STATE = T.StructType([
+    T.StructField("has", T.BooleanType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("max_v", T.LongType()),
+    T.StructField("max_seq", T.LongType()),
+    T.StructField("min_v", T.LongType()),
+    T.StructField("min_seq", T.LongType()),
+])
+
+
+def _scan_aggregates(pdf: pd.DataFrame, value: str, seq: str, state: GroupState) -> dict:
+    """Running sum/max/min/arg-max/arg-min of one key's sorted rows."""
+    vals, mask = _ints(pdf[value])
+    seqs = pdf[seq].astype("int64").to_numpy()
+    if state.exists:
+        has0, total0, maxv0, maxs0, minv0, mins0 = state.get
+    else:
+        has0, total0, maxv0, maxs0, minv0, mins0 = False, 0, 0, 0, 0, 0
+    seen = has0 | (np.cumsum(mask) > 0)
+    total = total0 + np.cumsum(np.where(mask, vals, 0))
+    big = np.iinfo(np.int64).max
+    hi = np.where(mask, vals, -big)
+    lo = np.where(mask, vals, big)
+    start_hi = maxv0 if has0 else -big
+    start_lo = minv0 if has0 else big
+    run_max = np.maximum.accumulate(np.concatenate([[start_hi], hi]))
+    run_min = np.minimum.accumulate(np.concatenate([[start_lo], lo]))
+    # A row takes over only with a strictly better value: the earliest wins ties.
+    new_max = mask & (hi > run_max[:-1])
+    new_min = mask & (lo < run_min[:-1])
+    max_seq = pd.Series(np.where(new_max, seqs.astype("float64"), np.nan))
+    min_seq = pd.Series(np.where(new_min, seqs.astype("float64"), np.nan))
+    if has0:
+        max_seq = pd.concat([pd.Series([float(maxs0)]), max_seq], ignore_index=True).ffill()[1:]
+        min_seq = pd.concat([pd.Series([float(mins0)]), min_seq], ignore_index=True).ffill()[1:]
+    else:
+        max_seq, min_seq = max_seq.ffill(), min_seq.ffill()
+    max_seq = max_seq.fillna(0).astype("int64").to_numpy()
+    min_seq = min_seq.fillna(0).astype("int64").to_numpy()
+    res = {
+        "seen": seen,
+        "sum": total,
+        "max": run_max[1:],
+        "min": run_min[1:],
+        "max_seq": max_seq,
+        "min_seq": min_seq,
+    }
+    last = len(pdf) - 1
+    state.update((
+        bool(seen[last]), int(total[last]), int(run_max[-1]) if seen[last] else 0,
+        int(max_seq[last]), int(run_min[-1]) if seen[last] else 0, int(min_seq[last]),
+    ))
+    return res
+
+
+def running_sum(stream: DataFrame, key: str, value: str, seq: str, out: str = "total") -> DataFrame:
+    """Running 64-bit sum of non-null ``value`` per key, one row per record."""
+    out_schema = T.StructType([
+        T.StructField(seq, T.LongType()), stream.schema[key], T.StructField(out, T.LongType()),
+    ])
+
+    def step(k, batches, state: GroupState):
+        pdf = _gather(batches, [seq])
+        r = _scan_aggregates(pdf, value, seq, state)
+        res = pdf[[seq, key]].copy()
+        res[out] = _nullable(r["sum"], r["seen"])
+        yield res
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, _AGG_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+FAN_OUT_LABELS = ["sum", "max", "min", "maxBy", "minBy"]
+
+
+def fan_out_aggregates(stream: DataFrame, key: str, value: str, seq: str) -> DataFrame:
+    """Five running aggregates per record from one keyed state.
+
+    Output rows: agg, seq, key, value, held_seq - five per input record.
+    """
+    out_schema = T.StructType([
+        T.StructField("agg", T.StringType()),
+        T.StructField(seq, T.LongType()),
+        stream.schema[key],
+        T.StructField("value", T.LongType()),
+        T.StructField("held_seq", T.LongType()),
+    ])
+
+    def step(k, batches, state: GroupState):
+        pdf = _gather(batches, [seq])
+        r = _scan_aggregates(pdf, value, seq, state)
+        seen = r["seen"]
+        none = pd.Series([pd.NA] * len(pdf), dtype="Int64")
+        parts = {
+            "sum": (r["sum"], None),
+            "max": (r["max"], None),
+            "min": (r["min"], None),
+            "maxBy": (r["max"], r["max_seq"]),
+            "minBy": (r["min"], r["min_seq"]),
+        }
+        for label in FAN_OUT_LABELS:
+            vals, held = parts[label]
+            res = pd.DataFrame({"agg": label, seq: pdf[seq].to_numpy(), key: pdf[key].to_numpy()})
+            res["value"] = _nullable(vals, seen)
+            res["held_seq"] = none if held is None else _nullable(held, seen)
+            yield res
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, _AGG_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+# ---------------------------------------------------------------------------
+# Running concatenation
+# ---------------------------------------------------------------------------
+
+def running_concat(
+    stream: DataFrame, key: str, text: str, seq: str, out: str = "acc", sep: str = ","
+) -> DataFrame:
+    """Running join of ``text`` per key in ``seq`` order; the state is the join so far."""
+    out_schema = T.StructType([
+        T.StructField(seq, T.LongType()), stream.schema[key], T.StructField(out, T.StringType()),
+    ])
+    state_schema = T.StructType([
+        T.StructField("has", T.BooleanType()), T.StructField("acc", T.StringType()),
+    ])
+
+    def step(k, batches, state: GroupState):
+        pdf = _gather(batches, [seq])
+        has, acc = state.get if state.exists else (False, "")
+        accs = []
+        for t in pdf[text].tolist():
+            acc = f"{acc}{sep}{t}" if has else t
+            has = True
+            accs.append(acc)
+        state.update((has, acc))
+        res = pdf[[seq, key]].copy()
+        res[out] = accs
+        yield res
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
