@@ -263,7 +263,7 @@ def stream_running_word_count(
     """Running count per word over a line stream, one row per token."""
     lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger)
     tokens = _token_stream(lines, ["line_id"])
-    rows = keyed.running_count(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
+    rows = keyed.running_count_by_bucket(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
     return _to_files(spark, "stream_running_word_count", rows, out_dir, checkpoint)
 
 
@@ -276,7 +276,7 @@ def stream_topic_word_count(
         "partition", "offset", decode_utf8("value").alias("value")
     ).filter(F.col("value").isNotNull())
     tokens = _token_stream(msgs, ["partition", "offset"])
-    rows = keyed.running_count(
+    rows = keyed.running_count_by_bucket(
         tokens, "word", ["partition", "offset", "pos"], ["partition", "offset", "pos", "word"]
     )
     return _to_files(spark, "stream_topic_word_count", rows, out_dir, checkpoint)

@@ -64,6 +64,55 @@ def running_count(
     )
 
 
+def running_count_by_bucket(
+    stream: DataFrame,
+    key: str,
+    order: list[str],
+    out_cols: list[str],
+    n: str = "n",
+    buckets: int = 256,
+) -> DataFrame:
+    """Running count per ``key``, with state kept per hash bucket of keys.
+
+    For keys with many distinct values (words), one state per key means one
+    Python call per key and micro-batch. Here the state is grouped by
+    ``xxhash64(key) mod buckets``: each call gets all keys of a bucket,
+    counts them with a vectorized ``groupby().cumcount()`` and keeps the
+    bucket's totals as two parallel arrays.
+    """
+    from pyspark.sql import functions as F
+
+    out_schema = T.StructType(
+        [stream.schema[c] for c in out_cols] + [T.StructField(n, T.LongType())]
+    )
+    state_schema = T.StructType([
+        T.StructField("keys", T.ArrayType(stream.schema[key].dataType)),
+        T.StructField("counts", T.ArrayType(T.LongType())),
+    ])
+
+    def step(bucket, batches, state: GroupState):
+        pdf = _gather(batches, order)
+        if state.exists:
+            keys, counts = state.get
+            prior = pd.Series(list(counts), index=pd.Index(list(keys), dtype=object), dtype="int64")
+        else:
+            prior = pd.Series([], index=pd.Index([], dtype=object), dtype="int64")
+        words = pdf[key].astype(object)
+        local = words.groupby(words, sort=False).cumcount().to_numpy(dtype=np.int64) + 1
+        base = words.map(prior).fillna(0).to_numpy(dtype=np.int64)
+        out = pdf[out_cols].copy()
+        out[n] = base + local
+        totals = words.value_counts(sort=False)
+        merged = prior.add(totals.astype("int64"), fill_value=0).astype("int64")
+        state.update((merged.index.tolist(), merged.to_numpy().tolist()))
+        yield out
+
+    keyed = stream.withColumn("__bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return keyed.groupBy("__bucket").applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 # ---------------------------------------------------------------------------
 # Running sum, max, min, arg-max, arg-min
 # ---------------------------------------------------------------------------
