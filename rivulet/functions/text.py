@@ -65,9 +65,9 @@ def java_string_hash(value: ColumnOrName) -> Column:
         F.lit(0).cast("bigint"),
         lambda h, u: (h * 31 + F.conv(u, 16, 10).cast("bigint")) % F.lit(4294967296),
     )
-    return F.when(unsigned >= F.lit(2147483648), unsigned - F.lit(4294967296)).otherwise(
-        unsigned
-    ).cast("int")
+    # Signed view of the 32-bit value with a single reference to the fold,
+    # so the fold is evaluated once per row.
+    return (F.pmod(unsigned + F.lit(2147483648), F.lit(4294967296)) - F.lit(2147483648)).cast("int")
 
 
 def hash_shard(hash_col: ColumnOrName, shards: int) -> Column:

@@ -41,29 +41,6 @@ def _nullable(values: np.ndarray, valid: np.ndarray) -> pd.Series:
 # Running count
 # ---------------------------------------------------------------------------
 
-def running_count(
-    stream: DataFrame, key: str, order: list[str], out_cols: list[str], n: str = "n"
-) -> DataFrame:
-    """Running count of rows per ``key`` in ``order``, one output row per row."""
-    out_schema = T.StructType(
-        [stream.schema[c] for c in out_cols] + [T.StructField(n, T.LongType())]
-    )
-    state_schema = T.StructType([T.StructField("n", T.LongType())])
-
-    def step(k, batches, state: GroupState):
-        pdf = _gather(batches, order)
-        start = state.get[0] if state.exists else 0
-        counts = start + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        out = pdf[out_cols].copy()
-        out[n] = counts
-        yield out
-
-    return stream.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def running_count_by_bucket(
     stream: DataFrame,
     key: str,
@@ -117,83 +94,133 @@ def running_count_by_bucket(
 # Running sum, max, min, arg-max, arg-min
 # ---------------------------------------------------------------------------
 
-_AGG_STATE = T.StructType([
-    T.StructField("has", T.BooleanType()),
-    T.StructField("total", T.LongType()),
-    T.StructField("max_v", T.LongType()),
-    T.StructField("max_seq", T.LongType()),
-    T.StructField("min_v", T.LongType()),
-    T.StructField("min_seq", T.LongType()),
-])
+_NULL_KEY = ("null key",)
 
 
-def _scan_aggregates(pdf: pd.DataFrame, value: str, seq: str, state: GroupState) -> dict:
-    """Running sum/max/min/arg-max/arg-min of one key's sorted rows."""
-    vals, mask = _ints(pdf[value])
-    seqs = pdf[seq].astype("int64").to_numpy()
+def _agg_state(key_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("keys", T.ArrayType(key_type)),
+        T.StructField("has", T.ArrayType(T.BooleanType())),
+        T.StructField("total", T.ArrayType(T.LongType())),
+        T.StructField("max_v", T.ArrayType(T.LongType())),
+        T.StructField("max_seq", T.ArrayType(T.LongType())),
+        T.StructField("min_v", T.ArrayType(T.LongType())),
+        T.StructField("min_seq", T.ArrayType(T.LongType())),
+    ])
+
+
+_BIG = np.iinfo(np.int64).max
+
+
+def _scan_bucket(pdf: pd.DataFrame, key: str, value: str, seq: str, state: GroupState) -> dict:
+    """Running sum/max/min/arg-max/arg-min of every key in one bucket's rows.
+
+    ``pdf`` is sorted by ``seq``. Keys are factorized (null is a key of its
+    own); each running value is a vectorized ``groupby`` scan started from the
+    key's stored accumulator. Ties keep the earliest row: a row takes over
+    only with a strictly larger (smaller) value.
+    """
+    n = len(pdf)
+    codes, uniques = pd.factorize(pdf[key].astype(object), use_na_sentinel=False)
+    uniq = [None if (u is None or (isinstance(u, float) and np.isnan(u))) else u for u in uniques]
     if state.exists:
-        has0, total0, maxv0, maxs0, minv0, mins0 = state.get
-    else:
-        has0, total0, maxv0, maxs0, minv0, mins0 = False, 0, 0, 0, 0, 0
-    seen = has0 | (np.cumsum(mask) > 0)
-    total = total0 + np.cumsum(np.where(mask, vals, 0))
-    big = np.iinfo(np.int64).max
-    hi = np.where(mask, vals, -big)
-    lo = np.where(mask, vals, big)
-    start_hi = maxv0 if has0 else -big
-    start_lo = minv0 if has0 else big
-    run_max = np.maximum.accumulate(np.concatenate([[start_hi], hi]))
-    run_min = np.minimum.accumulate(np.concatenate([[start_lo], lo]))
-    # A row takes over only with a strictly better value: the earliest wins ties.
-    new_max = mask & (hi > run_max[:-1])
-    new_min = mask & (lo < run_min[:-1])
-    max_seq = pd.Series(np.where(new_max, seqs.astype("float64"), np.nan))
-    min_seq = pd.Series(np.where(new_min, seqs.astype("float64"), np.nan))
-    if has0:
-        max_seq = pd.concat([pd.Series([float(maxs0)]), max_seq], ignore_index=True).ffill()[1:]
-        min_seq = pd.concat([pd.Series([float(mins0)]), min_seq], ignore_index=True).ffill()[1:]
+        keys, has, total, maxv, maxs, minv, mins = (list(x) for x in state.get)
     else:
-        max_seq, min_seq = max_seq.ffill(), min_seq.ffill()
-    max_seq = max_seq.fillna(0).astype("int64").to_numpy()
-    min_seq = min_seq.fillna(0).astype("int64").to_numpy()
-    res = {
-        "seen": seen,
-        "sum": total,
-        "max": run_max[1:],
-        "min": run_min[1:],
-        "max_seq": max_seq,
-        "min_seq": min_seq,
-    }
-    last = len(pdf) - 1
-    state.update((
-        bool(seen[last]), int(total[last]), int(run_max[-1]) if seen[last] else 0,
-        int(max_seq[last]), int(run_min[-1]) if seen[last] else 0, int(min_seq[last]),
-    ))
-    return res
-
-
-def running_sum(stream: DataFrame, key: str, value: str, seq: str, out: str = "total") -> DataFrame:
-    """Running 64-bit sum of non-null ``value`` per key, one row per record."""
+        keys, has, total, maxv, maxs, minv, mins = [], [], [], [], [], [], []
+    where = {(_NULL_KEY if k is None else k): i for i, k in enumerate(keys)}
+    slot = np.array([where.get(_NULL_KEY if u is None else u, -1) for u in uniq], dtype=np.int64)
+    known = slot >= 0
+
+    def prior(values, default, dtype):
+        arr = np.full(len(uniq), default, dtype=dtype)
+        if known.any():
+            arr[known] = np.asarray(values, dtype=dtype)[slot[known]]
+        return arr[codes]
+
+    p_has = prior(has, False, bool)
+    p_total = prior(total, 0, np.int64)
+    p_hi = np.where(p_has, prior(maxv, 0, np.int64), -_BIG)
+    p_lo = np.where(p_has, prior(minv, 0, np.int64), _BIG)
+    p_maxs = prior(maxs, 0, np.int64)
+    p_mins = prior(mins, 0, np.int64)
+
+    vals, mask = _ints(pdf[value])
+    seqs = pdf[seq].astype("int64").to_numpy()
+    g = pd.Series(codes)
+    seen = p_has | (pd.Series(mask.astype(np.int64)).groupby(codes).cumsum().to_numpy() > 0)
+    sums = p_total + pd.Series(np.where(mask, vals, 0)).groupby(codes).cumsum().to_numpy()
+    hi = np.where(mask, vals, -_BIG)
+    lo = np.where(mask, vals, _BIG)
+    run_max = np.maximum(p_hi, pd.Series(hi).groupby(codes).cummax().to_numpy())
+    run_min = np.minimum(p_lo, pd.Series(lo).groupby(codes).cummin().to_numpy())
+    prev_max = pd.Series(run_max).groupby(codes).shift(1).to_numpy()
+    prev_min = pd.Series(run_min).groupby(codes).shift(1).to_numpy()
+    prev_max = np.where(np.isnan(prev_max), p_hi.astype(float), prev_max)
+    prev_min = np.where(np.isnan(prev_min), p_lo.astype(float), prev_min)
+    new_max = mask & (hi > prev_max)
+    new_min = mask & (lo < prev_min)
+
+    def holder(new, p_seq):
+        held = pd.Series(np.where(new, seqs.astype("float64"), np.nan)).groupby(codes).ffill().to_numpy()
+        held = np.where(np.isnan(held), np.where(p_has, p_seq, 0).astype(float), held)
+        return held.astype(np.int64)
+
+    max_seq = holder(new_max, p_maxs)
+    min_seq = holder(new_min, p_mins)
+
+    last = g.groupby(codes).tail(1).index.to_numpy() if n else np.array([], dtype=np.int64)
+    for row in last:
+        u = uniq[codes[row]]
+        values = (bool(seen[row]), int(sums[row]),
+                  int(run_max[row]) if seen[row] else 0, int(max_seq[row]),
+                  int(run_min[row]) if seen[row] else 0, int(min_seq[row]))
+        i = where.get(_NULL_KEY if u is None else u)
+        if i is None:
+            where[_NULL_KEY if u is None else u] = len(keys)
+            keys.append(u)
+            for col, v in zip((has, total, maxv, maxs, minv, mins), values):
+                col.append(v)
+        else:
+            for col, v in zip((has, total, maxv, maxs, minv, mins), values):
+                col[i] = v
+    state.update((keys, has, total, maxv, maxs, minv, mins))
+    return {"seen": seen, "sum": sums, "max": run_max, "min": run_min,
+            "max_seq": max_seq, "min_seq": min_seq}
+
+
+def _by_bucket(stream: DataFrame, key: str, buckets: int) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return stream.withColumn("__bucket", F.pmod(F.xxhash64(key), F.lit(buckets))).groupBy("__bucket")
+
+
+def running_sum(
+    stream: DataFrame, key: str, value: str, seq: str, out: str = "total", buckets: int = 256
+) -> DataFrame:
+    """Running 64-bit sum of non-null ``value`` per key, one row per record.
+
+    State is kept per hash bucket of keys (see ``running_count_by_bucket``).
+    """
     out_schema = T.StructType([
         T.StructField(seq, T.LongType()), stream.schema[key], T.StructField(out, T.LongType()),
     ])
 
-    def step(k, batches, state: GroupState):
+    def step(bucket, batches, state: GroupState):
         pdf = _gather(batches, [seq])
-        r = _scan_aggregates(pdf, value, seq, state)
+        r = _scan_bucket(pdf, key, value, seq, state)
         res = pdf[[seq, key]].copy()
         res[out] = _nullable(r["sum"], r["seen"])
         yield res
 
-    return stream.groupBy(key).applyInPandasWithState(
-        step, out_schema, _AGG_STATE, "append", GroupStateTimeout.NoTimeout
+    return _by_bucket(stream, key, buckets).applyInPandasWithState(
+        step, out_schema, _agg_state(stream.schema[key].dataType), "append", GroupStateTimeout.NoTimeout
     )
 
 
 FAN_OUT_LABELS = ["sum", "max", "min", "maxBy", "minBy"]
 
 
-def fan_out_aggregates(stream: DataFrame, key: str, value: str, seq: str) -> DataFrame:
+def fan_out_aggregates(stream: DataFrame, key: str, value: str, seq: str, buckets: int = 256) -> DataFrame:
     """Five running aggregates per record from one keyed state.
 
     Output rows: agg, seq, key, value, held_seq - five per input record.
@@ -206,9 +233,9 @@ def fan_out_aggregates(stream: DataFrame, key: str, value: str, seq: str) -> Dat
         T.StructField("held_seq", T.LongType()),
     ])
 
-    def step(k, batches, state: GroupState):
+    def step(bucket, batches, state: GroupState):
         pdf = _gather(batches, [seq])
-        r = _scan_aggregates(pdf, value, seq, state)
+        r = _scan_bucket(pdf, key, value, seq, state)
         seen = r["seen"]
         none = pd.Series([pd.NA] * len(pdf), dtype="Int64")
         parts = {
@@ -225,8 +252,8 @@ def fan_out_aggregates(stream: DataFrame, key: str, value: str, seq: str) -> Dat
             res["held_seq"] = none if held is None else _nullable(held, seen)
             yield res
 
-    return stream.groupBy(key).applyInPandasWithState(
-        step, out_schema, _AGG_STATE, "append", GroupStateTimeout.NoTimeout
+    return _by_bucket(stream, key, buckets).applyInPandasWithState(
+        step, out_schema, _agg_state(stream.schema[key].dataType), "append", GroupStateTimeout.NoTimeout
     )
 
 
