@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.cipher import check_password, decrypt_col, encrypt_col
+from rivulet.functions.cipher import check_password, decrypt_col, encrypt_col, roundtrip_col
 from rivulet.operators.sharding import shard_balance, with_shard
 from rivulet.operators.words import word_count
 from rivulet.session import work_dir
@@ -38,9 +38,11 @@ def encrypt_column(spark: SparkSession, tables_dir: str, password: str = PASSWOR
 
 
 def cipher_roundtrip(spark: SparkSession, tables_dir: str, password: str = PASSWORD) -> DataFrame:
-    """Encrypt each text line and decrypt it again."""
-    enc = encrypt_column(spark, tables_dir, password)
-    return enc.select("line_id", "cipher", decrypt_col("cipher", password)["plain"].alias("plain"))
+    """Encrypt each text line and decrypt it again (one pass through the cipher)."""
+    check_password(password)
+    lines = read_table(spark, tables_dir, "text_lines")
+    r = lines.select("line_id", roundtrip_col("value", password).alias("r"))
+    return r.select("line_id", "r.cipher", "r.plain")
 
 
 def decrypt_column(spark: SparkSession, tables_dir: str, password: str = PASSWORD) -> DataFrame:

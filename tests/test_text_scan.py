@@ -25,3 +25,25 @@ def test_scan_numbers_lines_across_blocks(spark, scratch):
     expected_odd = ["", "  lead", "trail  ", "cr", "\tt", "mid\rcr", "last"]
     for i, v in enumerate(expected_odd, 1):
         assert got[("inbox/odd.txt", i)] == v
+
+
+def test_encrypted_files_and_collection_source(spark, scratch):
+    from pyspark.sql import types as T
+
+    from rivulet.functions.cipher import check_password, encrypt_batch
+    from rivulet.sources.lines import encrypted_files, from_elements
+
+    # Made-up plaintexts and a throwaway password for the test.
+    plain = ["spark", "", "grüße 世界", "x" * 70]
+    root = os.path.join(scratch, "vault")
+    os.makedirs(root)
+    with open(os.path.join(root, "secret.txt"), "w") as fh:
+        fh.write("\n".join(encrypt_batch(plain, check_password("fixture1")) + ["not base64!"]) + "\n")
+    rows = encrypted_files(spark, root, "fixture1", copies=2).collect()
+    assert len(rows) == 10
+    got = {(r.line_no, r.copy): (r.plain, r.ok) for r in rows}
+    for i, p in enumerate(plain, 1):
+        assert got[(i, 0)] == got[(i, 1)] == (p, True)
+    assert got[(5, 0)] == ("not base64!", False)
+    df = from_elements(spark, [("a",), ("b",)], T.StructType([T.StructField("v", T.StringType())]))
+    assert [tuple(r) for r in df.orderBy("seq").collect()] == [(0, "a"), (1, "b")]
