@@ -35,12 +35,15 @@ def split_tokens(value: ColumnOrName, delimiter: str = " ") -> Column:
         raise ValueError("delimiter must be one character")
     v = _col(value)
     stripped = F.rtrim(v, F.lit(delimiter))
-    pattern = "\\Q" + delimiter + "\\E"
-    return (
-        F.when(v == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
-    )
+    # An empty line splits to [""]; a line of delimiters only gives nothing.
+    return F.when(
+        (v != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>")
+    ).otherwise(F.split(stripped, _literal_pattern(delimiter), -1))
+
+
+def _literal_pattern(ch: str) -> str:
+    """A regex matching the single character ``ch`` literally."""
+    return "\\" + ch if ch in ".$|()[]{}^?*+\\" else ch
 
 
 def utf16_length(value: ColumnOrName) -> Column:
