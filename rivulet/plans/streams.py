@@ -311,3 +311,24 @@ def current_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 STREAM_TEXT_SCHEMA = TEXT_LINES
+
+
+def stream_rolling_aggregates_by_length(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Five rolling aggregates keyed by UTF-16 name length over a stream.
+
+    The streaming form of ``rolling_aggregates_by_length``: one read, one
+    keyed state, each agg label written to its own ``agg=<label>`` sink.
+    """
+    s = (
+        read_table_stream(spark, tables_dir, "score_records", max_files_per_trigger)
+        .filter(F.col("name").isNotNull())
+        .select("seq", "name", "score", utf16_length("name").alias("key"))
+    )
+    rows = keyed.labelled_aggregates(s, "key", "score", "seq", "name")
+    out, cp = stream_locations(spark, "stream_rolling_aggregates_by_length", out_dir, checkpoint)
+    finish(start_foreach_batch(rows, idempotent_batch_writer(out, ["agg"]), cp))
+    schema = T.StructType(rows.schema.fields + [T.StructField("batch", T.LongType())])
+    return read_sink(spark, out, schema).select("agg", "seq", "key", "name", "score")

@@ -288,3 +288,79 @@ def running_concat(
     return stream.groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+# ---------------------------------------------------------------------------
+# Five labelled aggregates with the names of the rows that hold them
+# ---------------------------------------------------------------------------
+
+_NAMED_STATE = T.StructType([
+    T.StructField("first_name", T.StringType()),
+    T.StructField("has", T.BooleanType()),
+    T.StructField("total", T.LongType()),
+    T.StructField("max_v", T.LongType()),
+    T.StructField("max_name", T.StringType()),
+    T.StructField("min_v", T.LongType()),
+    T.StructField("min_name", T.StringType()),
+])
+
+
+def labelled_aggregates(stream: DataFrame, key: str, value: str, seq: str, name: str) -> DataFrame:
+    """sum, max, min, maxBy and minBy per key, five labelled rows per record.
+
+    Output: agg, seq, key, name, score. For sum, max and min the name is the
+    key's first row's; for maxBy and minBy it is the name of the earliest row
+    holding the extreme. Meant for keys with few values (such as a length),
+    so the state is one small tuple per key.
+    """
+    out_schema = T.StructType([
+        T.StructField("agg", T.StringType()),
+        T.StructField(seq, T.LongType()),
+        stream.schema[key],
+        T.StructField("name", T.StringType()),
+        T.StructField("score", T.LongType()),
+    ])
+
+    def step(k, batches, state: GroupState):
+        pdf = _gather(batches, [seq])
+        n = len(pdf)
+        vals, mask = _ints(pdf[value])
+        names = pdf[name].to_numpy(dtype=object)
+        if state.exists:
+            first, has, total, maxv, maxn, minv, minn = state.get
+        else:
+            first, has, total, maxv, maxn, minv, minn = names[0], False, 0, 0, None, 0, None
+        hi0 = maxv if has else -_BIG
+        lo0 = minv if has else _BIG
+        seen = has | (np.cumsum(mask) > 0)
+        sums = total + np.cumsum(np.where(mask, vals, 0))
+        hi = np.where(mask, vals, -_BIG)
+        lo = np.where(mask, vals, _BIG)
+        run_max = np.maximum.accumulate(np.concatenate([[hi0], hi]))
+        run_min = np.minimum.accumulate(np.concatenate([[lo0], lo]))
+        # Index of the latest row that took over (strictly better), -1 if none yet.
+        pos = np.arange(n)
+        max_at = np.maximum.accumulate(np.where(mask & (hi > run_max[:-1]), pos, -1))
+        min_at = np.maximum.accumulate(np.where(mask & (lo < run_min[:-1]), pos, -1))
+        max_name = np.where(max_at >= 0, names[np.maximum(max_at, 0)], maxn)
+        min_name = np.where(min_at >= 0, names[np.maximum(min_at, 0)], minn)
+        firsts = np.full(n, first, dtype=object)
+        parts = [
+            ("sum", firsts, sums), ("max", firsts, run_max[1:]), ("min", firsts, run_min[1:]),
+            ("maxBy", max_name, run_max[1:]), ("minBy", min_name, run_min[1:]),
+        ]
+        for label, who, score in parts:
+            res = pd.DataFrame({"agg": label, seq: pdf[seq].to_numpy(), key: pdf[key].to_numpy()})
+            res["name"] = pd.Series(who, dtype=object).where(seen | (label in ("sum", "max", "min")), None)
+            res["score"] = _nullable(score, seen)
+            yield res
+        last = n - 1
+        state.update((
+            first, bool(seen[last]), int(sums[last]),
+            int(run_max[-1]) if seen[last] else 0, max_name[last] if seen[last] else None,
+            int(run_min[-1]) if seen[last] else 0, min_name[last] if seen[last] else None,
+        ))
+
+    return stream.groupBy(key).applyInPandasWithState(
+        step, out_schema, _NAMED_STATE, "append", GroupStateTimeout.NoTimeout
+    )

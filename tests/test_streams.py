@@ -64,6 +64,9 @@ def test_fan_out_and_concat_streams_equal_batch(spark, tiny, scratch):
         (r.seq, r.name, r.held_seq, r.score) for r in scores.rolling_max_by(spark, tiny).collect())
     assert sorted((r.seq, r.name, r.held_seq, r.value) for r in by_agg["minBy"]) == sorted(
         (r.seq, r.name, r.held_seq, r.score) for r in scores.rolling_min_by(spark, tiny).collect())
+    by_length = dict(out_dir=os.path.join(scratch, "len"), checkpoint=os.path.join(scratch, "len_cp"))
+    labelled = streams.stream_rolling_aggregates_by_length(spark, tables, max_files_per_trigger=1, **by_length)
+    assert _rows(labelled) == _rows(scores.rolling_aggregates_by_length(spark, tiny, os.path.join(scratch, "bl")))
     concat = streams.stream_rolling_concat_by_length(
         spark, tables, os.path.join(scratch, "cat"), os.path.join(scratch, "cat_cp"), max_files_per_trigger=1)
     assert _rows(concat) == _rows(scores.rolling_concat_by_length(spark, tiny))
