@@ -267,6 +267,17 @@ def stream_running_word_count(
     return _to_files(spark, "stream_running_word_count", rows, out_dir, checkpoint)
 
 
+def stream_running_nonempty_word_count(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Running count per non-empty word over a line stream, one row per kept token."""
+    lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger)
+    tokens = _token_stream(lines, ["line_id"]).filter(F.length("word") > 0)
+    rows = keyed.running_count_by_bucket(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
+    return _to_files(spark, "stream_running_nonempty_word_count", rows, out_dir, checkpoint)
+
+
 def stream_topic_word_count(
     spark: SparkSession, tables_dir: str, topic: str = "lines",
     out_dir: str | None = None, checkpoint: str | None = None,
