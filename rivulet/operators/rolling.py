@@ -285,14 +285,16 @@ def running(
     when the input holds more than ``rows_per_range`` rows. ``ranges`` may
     pass a precomputed ``(count, lo, hi)`` plan.
     """
-    keyed = df.withColumn(_K, F.struct(*[_c(k) for k in key]))
     if range_col is not None and ranges is None:
         ranges = plan_ranges(df, range_col, rows_per_range, max_ranges)
     if range_col is None or ranges is None or ranges[0] <= 1:
-        w = Window.partitionBy(_K).orderBy(*order).rowsBetween(
+        # One window; a null key value forms its own partition.
+        w = Window.partitionBy(*[_c(k) for k in key]).orderBy(*order).rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        return keyed.select(*df.columns, *[a.local(w).alias(n) for n, a in aggs.items()])
+        return df.select(*df.columns, *[a.local(w).alias(n) for n, a in aggs.items()])
+
+    keyed = df.withColumn(_K, F.struct(*[_c(k) for k in key]))
 
     n_ranges, lo, hi = ranges
     ranged = keyed.withColumn(_R, _range_expr(range_col, n_ranges, lo, hi))
