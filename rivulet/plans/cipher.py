@@ -152,7 +152,7 @@ def shard_counts(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views by name)
+# The result as DuckDB SQL, over the tables registered as views by name
 # ---------------------------------------------------------------------------
 
 # Java String.hashCode of cipher_lines.value over UTF-16 units (code points

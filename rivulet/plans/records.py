@@ -136,7 +136,7 @@ def topic_write(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views by name)
+# The result as DuckDB SQL, over the tables registered as views by name
 # ---------------------------------------------------------------------------
 
 def _pair_sql(table: str, id_cols: str, text: str, delimiter: str) -> str:

@@ -191,7 +191,7 @@ def user_fold(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the tables registered as views by name)
+# The result as DuckDB SQL, over the tables registered as views by name
 # ---------------------------------------------------------------------------
 
 _RUNNING = "(PARTITION BY name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions."""
+"""Jobs without a SQL statement, checked against plain-Python versions."""
 
 import collections
 import os
