@@ -159,3 +159,18 @@ def test_partition_tag_and_folds(spark, tiny):
             acc[k] = (a * 31 + (0 if r["score"] is None else r["score"])) % (1 << 61)
         expected[r["seq"]] = acc[k]
     assert folded == expected
+
+
+def test_rejects_tables(spark, tiny, scratch):
+    out = os.path.join(scratch, "stock")
+    accepted = {r.line_id for r in records.stock_depletion(spark, tiny, out).collect()}
+    rejected = {r.line_id for r in spark.read.parquet(os.path.join(out, "accepted=false")).collect()}
+    every = {r["line_id"] for r in _table(tiny, "stock_lines")}
+    assert accepted | rejected == every and not accepted & rejected
+    recs, rejs = records.parse_users(spark, tiny, os.path.join(scratch, "users"))
+    assert {r.line_id for r in recs.collect()} == {r.line_id for r in records.parse_user_records(spark, tiny).collect()}
+    assert {r.line_id for r in rejs.collect()} == {r.line_id for r in records.parse_user_rejects(spark, tiny).collect()}
+    feed_out = os.path.join(scratch, "feed")
+    good = records.parse_feed_messages(spark, tiny, feed_out).count()
+    bad = spark.read.parquet(os.path.join(feed_out, "accepted=false")).count()
+    assert good + bad == sum(1 for r in _table(tiny, "topic_records") if r["topic"] == "feed")
