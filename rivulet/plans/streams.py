@@ -23,7 +23,7 @@ from rivulet.operators.records import deplete, parse_pairs, user_text
 from rivulet.plans.cipher import PASSWORD, tag_shard
 from rivulet.plans.records import STOCK_DELIMITER
 from rivulet.operators.sharding import with_shard
-from rivulet.sources.tables import TEXT_LINES, read_table_stream
+from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import keyed
 from rivulet.streaming.runner import (
     finish, idempotent_batch_writer, read_sink, start_foreach_batch, start_to_files,
@@ -321,8 +321,6 @@ def current_counts(spark: SparkSession, path: str) -> DataFrame:
     return changes.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
 
 
-STREAM_TEXT_SCHEMA = TEXT_LINES
-
 
 def stream_rolling_aggregates_by_length(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
