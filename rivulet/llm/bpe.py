@@ -24,7 +24,7 @@ from rivulet.llm.texts import struct, text_function
 from rivulet.llm.words import LETTER, NUMBER, SPACE, Splitter
 
 #: Pieces whose ids one Python worker remembers; all are dropped when it is full.
-CACHED_PIECES = 600_000
+CACHED_PIECES = 400_000
 
 #: Longer pieces are merged with a heap and not remembered.
 SHORT_PIECE = 100
@@ -152,43 +152,32 @@ def encode(text: Column | str, rank_path: str) -> Column:
 
 
 @cache
-def _token_bytes(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens one after another by id, and where each one starts."""
+def _tokens_by_id(rank_file: bytes) -> list[bytes]:
     tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
-    by_id = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-    return np.frombuffer(b"".join(by_id), dtype=np.uint8), np.cumsum([0, *map(len, by_id)])
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
 def decode(tokens: Column | str, rank_path: str) -> Column:
     """The bytes of encoded texts, from the struct that ``encode`` returns.
 
-    Each token's bytes are laid at its offset. A null struct gives null.
+    A text ends where its last token does, by that token's offset. A null struct
+    gives null, empty arrays give no bytes.
     """
     with open(rank_path, "rb") as file:
         rank_file = file.read()
 
     @F.arrow_udf("binary")
     def run(encoded: pa.Array) -> pa.Array:
-        data, start = _token_bytes(rank_file)
-        ids = encoded.field("ids").flatten().to_numpy()
-        offsets = encoded.field("offsets").flatten().to_numpy()
-        counts = np.array([x or 0 for x in _lengths(encoded.field("ids"))], dtype=np.int64)
-        width = start[ids + 1] - start[ids]
-        last = np.cumsum(counts)
-        size = np.where(counts > 0, (offsets + width)[np.maximum(last - 1, 0)] if len(ids) else 0, 0)
-        text_end = np.cumsum(size)
-        place = offsets + np.repeat(text_end - size, counts)
-        step = np.cumsum(width) - width
-        spread = np.arange(width.sum()) - np.repeat(step, width)
-        out = np.zeros(int(text_end[-1]) if len(text_end) else 0, dtype=np.uint8)
-        out[np.repeat(place, width) + spread] = data[np.repeat(start[ids], width) + spread]
-        ends = np.append(0, text_end).astype(np.int32)
-        mask = pa.array(encoded.is_null()) if encoded.null_count else None
-        raw = pa.Array.from_buffers(pa.binary(), len(encoded), [None, pa.py_buffer(ends), pa.py_buffer(out)])
-        return raw if mask is None else pc.if_else(mask, None, raw)
+        by_id, out, start = _tokens_by_id(rank_file), [], 0
+        ids, offsets = (encoded.field(name).flatten().to_numpy() for name in ("ids", "offsets"))
+        sizes = pc.fill_null(pc.list_value_length(encoded.field("ids")), 0).to_pylist()
+        for size, present in zip(sizes, encoded.is_valid().to_pylist()):
+            own = ids[start : start + size].tolist()
+            text = b"".join([by_id[i] for i in own])
+            start += size
+            if own and len(text) != offsets[start - 1] + len(by_id[own[-1]]):
+                raise ValueError("token offsets do not fit the vocabulary")
+            out.append(text if present else None)
+        return pa.array(out, type=pa.binary())
 
     return run(tokens)
-
-
-def _lengths(lists: pa.ListArray) -> list[int | None]:
-    return pc.list_value_length(lists).to_pylist()
