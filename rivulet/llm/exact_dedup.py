@@ -37,14 +37,30 @@ def _ordinal() -> Column:
     ).cast("decimal(38,0)")
 
 
-def _named(rows: DataFrame, *content: str) -> DataFrame:
-    """Replace the content columns by ``name``, the lowest ordinal with that content.
+def _with_group(rows: DataFrame, often: int, **values: Column) -> DataFrame:
+    """Replace ``content`` by aggregates over all rows with that content.
 
-    Names are aggregated before they are shuffled and joined back, so a content
-    that a large part of all rows share does not gather in one task.
+    Aggregates are partly computed before the shuffle and joined back. Contents
+    that occur ``often`` or more are few; they are broadcast, and their rows then
+    travel under a key of their own, so that no task gets all copies of a text.
     """
-    names = rows.groupBy(*content).agg(F.min(_ordinal()).alias("name"))
-    return rows.join(names, list(content)).drop(*content)
+    groups = rows.groupBy("content").agg(F.count("*").alias("n"), *[v.alias(k) for k, v in values.items()])
+    frequent = groups.where(F.col("n") >= often).select("content", F.struct(*values).alias("frequent"))
+    others = groups.where(F.col("n") < often).select("content", F.struct(*values).alias("other"))
+    own = F.concat_ws(":", "id", "sha256", "place")
+    found = (
+        rows.join(F.broadcast(frequent), "content", "left")
+        .withColumn("content", F.when(F.col("frequent").isNull(), F.col("content")).otherwise(own))
+        .join(others, "content", "left")
+    )
+    return found.withColumn("found", F.coalesce("frequent", "other")).select(
+        *[name for name in rows.columns if name != "content"], "found.*"
+    )
+
+
+def _often(rows: DataFrame) -> int:
+    """A thousandth of the rows: about a thousand contents at most can occur that often."""
+    return max(2, rows.count() // 1000)
 
 
 def exact_duplicates(
@@ -60,13 +76,13 @@ def exact_duplicates(
     """
     text = normalized(text_column)
     blocks = F.regexp_extract_all("content", F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
-    rows = (
+    rows = (  # no list of blocks is empty; the outer form spares a filter that would cut each text again
         documents.select(F.col(id_column).cast("bigint").alias("id"), text.alias("content"))
         .select("id", F.sha2("content", 256).alias("sha256"), blocks.alias("blocks"))
         .withColumn("blocks", F.when(F.size("blocks") == 0, F.array(F.lit(""))).otherwise(F.col("blocks")))
-        .select("id", "sha256", F.size("blocks").alias("blocks"), F.posexplode("blocks").alias("place", "block"))
+        .select("id", "sha256", F.size("blocks").alias("blocks"), F.posexplode_outer("blocks").alias("place", "content"))
     )
-    names = saved(_named(rows, "block"), "block_names")
+    names = saved(_with_group(rows, _often(documents), name=F.min(_ordinal())), "block_names")
     document = ("id", "sha256", "blocks")
     names = names.groupBy(*document, "place").agg(F.min("name").alias("name"), F.count("*").alias("copies"))
     longest = names.agg(F.max("blocks")).first()[0] or 1
@@ -77,14 +93,14 @@ def exact_duplicates(
             names.where(f"blocks > {width}")
             .groupBy(*document, F.floor(F.col("place") / 2).cast("int").alias("place"))
             # A last name without a neighbour is paired with itself; the number of blocks tells such texts apart.
-            .agg(halves[0].alias("left"), F.coalesce(halves[1], halves[0]).alias("right"), F.min("copies").alias("copies"))
+            .agg(F.concat_ws(",", halves[0], F.coalesce(*halves[::-1])).alias("content"), F.min("copies").alias("copies"))
         )
-        names = saved(_named(pairs, "left", "right"), "pair_names")
+        names = saved(_with_group(pairs, _often(names), name=F.min(_ordinal())), "pair_names")
         width *= 2
         done = done.unionByName(names.where(f"blocks <= {width}"))
-    groups = done.groupBy("blocks", "name").agg(F.min("id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    texts = saved(done.withColumn("content", F.concat_ws(",", "blocks", "name")), "text_names")
     return (
-        done.join(groups, ["blocks", "name"])
+        _with_group(texts, _often(texts), keep_id=F.min("id"), group_size=F.sum("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(
             F.col("id").alias(id_column),
