@@ -128,7 +128,9 @@ def _grow(values: pd.DataFrame, bad: np.ndarray, longest: int) -> Rule:
         best = int(gain.argmax())
         if gain[best] <= 0:
             break
-        rule += (options[best],)
+        # A tighter bound on the same side takes the place of the earlier one.
+        side = (options[best].name, options[best].above)
+        rule = (*(c for c in rule if (c.name, c.above) != side), options[best])
         values, bad = values[held[best]], bad[held[best]]
     return rule
 

@@ -115,9 +115,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _documents(spark, tables_dir, "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    net = toxicity.fit(
-        documents.join(labels, "doc_id").where(~held_out).select("text", "label", F.col("lang").alias("language"))
-    )
+    net = toxicity.fit(documents, labels.where(~held_out))
     return (
         documents.select("doc_id", "lang", toxicity.toxicity("text", net)["score"].alias("score"))
         .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),

@@ -181,22 +181,26 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float((scores[cut] + (scores[cut + 1] if cut + 1 < len(scores) else 0)) / 2)
 
 
-def fit(rows: DataFrame, *, calibrated: int = 5) -> Network:
-    """Train on rows of ``text``, ``label`` (0 or 1) and ``language``.
-
-    At most ``SAMPLE_ROWS`` rows of each label are used, chosen by a hash of the
-    text among texts of up to ``SAMPLE_LENGTH`` code points; this bounds what the
-    driver receives. One row in ``calibrated`` is left out of training. These set
-    the score's offset, so that 0.5 is the best threshold over all languages, and
-    ``thresholds`` for each language that has both labels among them.
+def fit(documents: DataFrame, labels: DataFrame, *, calibrated: int = 5) -> Network:
+    """Train on documents of ``doc_id``, ``text`` and ``lang`` with labels of ``doc_id`` and ``label`` (0 or 1).
+
+    At most ``SAMPLE_ROWS`` ids of each label are used, chosen by a hash of the id,
+    and of these the texts of up to ``SAMPLE_LENGTH`` code points; this bounds what
+    is broadcast and what the driver receives. One row in ``calibrated`` is left
+    out of training. These set the score's offset, so that 0.5 is the best
+    threshold over all languages, and ``thresholds`` for each language that has
+    both labels among them.
     """
-    rows = rows.where(F.col("label").isin(0, 1) & (F.length("text") <= SAMPLE_LENGTH))
-    draw = F.xxhash64("text")
-    sample = None
-    for label in (0, 1):
-        own = rows.where(F.col("label") == label).orderBy(draw, "text").limit(SAMPLE_ROWS)
-        sample = own if sample is None else sample.unionAll(own)
-    table = sample.select("text", "label", "language").toPandas()
+    draw = F.xxhash64("doc_id")
+    chosen = [labels.where(F.col("label") == x).orderBy(draw, "doc_id").limit(SAMPLE_ROWS) for x in (0, 1)]
+    sample = chosen[0].unionAll(chosen[1]).select("doc_id", "label")
+    table = (
+        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("lang").alias("language"))
+        .join(F.broadcast(sample), "doc_id")
+        .where(F.length("text") <= SAMPLE_LENGTH)
+        .toPandas()
+        .sort_values(["doc_id", "text", "label"], ignore_index=True)
+    )
     labels = table["label"].to_numpy(dtype=np.int64)
     words = [hashed_words([text])[0] for text in table["text"]]
     held = np.arange(len(labels)) % calibrated == 0
