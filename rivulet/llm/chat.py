@@ -36,7 +36,7 @@ _UNESCAPE = "|".join(rf"(?<={re.escape(first)})\\(?=\\*(?:{rests}))" for first,
 
 def escape(text: Column) -> Column:
     """The text with every control string broken; ``unescape`` restores it."""
-    return F.regexp_replace(text, _ESCAPE, r"\\\\")
+    return F.regexp_replace(text, _ESCAPE, r"\\")
 
 
 def unescape(text: Column) -> Column:

@@ -120,7 +120,8 @@ def without_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_
     """
     found = saved(exact_duplicates(documents, id_column=id_column, text_column=text_column), "duplicates")
     ids = found.groupBy(id_column).agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
-    once = documents.join(ids.where("rows > 1 or not kept").select(id_column), id_column, "left_anti")
+    gone = saved(ids.where("rows > 1 or not kept").select(id_column), "dropped_ids")
+    once = documents.join(gone, id_column, "left_anti")
     often = (
         documents.join(ids.where("rows > 1").select(id_column), id_column, "left_semi")
         .withColumn("text_sha256", F.sha2(normalized(text_column), 256))

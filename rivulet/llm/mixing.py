@@ -54,7 +54,8 @@ def source_targets(
 
 
 def _draw(id_column: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col(id_column))
+    """A document's place in the random order, from 0 up."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 1)
 
 
 def _placed(
@@ -77,7 +78,7 @@ def _placed(
         ),
         "mix_sizes",
     ).withColumn("draw", _draw("id", seed))
-    rows = rows.withColumn("range", F.shiftrightunsigned("draw", 64 - (RANGES.bit_length() - 1)))
+    rows = rows.withColumn("range", F.shiftright("draw", 63 - (RANGES.bit_length() - 1)))
 
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sources = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
@@ -146,7 +147,7 @@ def mixed_documents(
     placed = _placed(documents, size, seed=seed, id_column=id_column, source_column=source_column, **settings)
     extra = F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), F.struct("draw", id_column))
     ends = placed.groupBy("source").agg(F.first("repeats").alias("repeats"), F.max(extra).alias("end"))
-    ends = ends.select(F.struct("source", "repeats", "end").alias("mix_end"))
+    ends = saved(ends.select(F.struct("source", "repeats", "end").alias("mix_end")), "mix_ends")
     place = F.struct(_draw(id_column, seed).alias("draw"), F.col(id_column))
     joined = documents.join(ends, F.col(source_column).eqNullSafe(F.col("mix_end.source")))
     copies = F.col("mix_end.repeats") + F.coalesce((place <= F.col("mix_end.end")).cast("int"), F.lit(0))

@@ -128,4 +128,5 @@ def without_near_duplicates(
         documents, shingle_words=shingle_words, max_bits=max_bits, id_column=id_column, text_column=text_column
     )
     leads = found.groupBy(id_column).agg(F.max(F.col(id_column) == F.col("component_id")).alias("leads"))
-    return documents.join(leads.where("not leads").select(id_column), id_column, "left_anti")
+    gone = saved(leads.where("not leads").select(id_column), "dropped_ids")
+    return documents.join(gone, id_column, "left_anti")

@@ -11,7 +11,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     The plan starts afresh from files that outlive any executor, and what was
-    computed once is not computed again by every later use.
+    computed once is not computed again by every later use. Spark also knows the
+    size of a written table, so joins broadcast it if, and only if, it is small.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
