@@ -58,19 +58,20 @@ def utf16_length(value: ColumnOrName) -> Column:
 def java_string_hash(value: ColumnOrName) -> Column:
     """Java's ``String.hashCode()``: h = 31*h + unit over UTF-16 units, 32-bit.
 
-    Computed on 64-bit integers modulo 2^32 and mapped back to a signed int.
+    The JVM's own method does the work; null stays null.
     """
-    units = F.regexp_extract_all(
-        F.hex(F.encode(_col(value), "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1
-    )
-    unsigned = F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda h, u: (h * 31 + F.conv(u, 16, 10).cast("bigint")) % F.lit(4294967296),
-    )
-    # Signed view of the 32-bit value with a single reference to the fold,
-    # so the fold is evaluated once per row.
-    return (F.pmod(unsigned + F.lit(2147483648), F.lit(4294967296)) - F.lit(2147483648)).cast("int")
+    value = _col(value)
+    hashed = F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), value).cast("int")
+    return F.when(value.isNotNull(), hashed)
+
+
+def upper_case(value: ColumnOrName) -> Column:
+    """Upper-case text by Unicode's full mapping, whatever the JVM's locale.
+
+    ``upper`` follows the locale for text beyond ASCII, where a Turkish one maps
+    ``i`` to a dotted capital. With a Unicode collation it does not.
+    """
+    return F.collate(F.upper(F.collate(_col(value), "UNICODE")), "UTF8_BINARY")
 
 
 def hash_shard(hash_col: ColumnOrName, shards: int) -> Column:

@@ -2,9 +2,9 @@
 
 A rolling aggregate over a key emits, for each row, the aggregate of the
 key's rows from its first up to and including this one, in ``order`` order.
-The batch form is a running window. A single window puts each key in one
-task, which does not survive a key holding a third of all rows, so the
-operator can also cut the order into ranges and scan in two levels:
+A single window would put each key in one task, which does not survive a key
+holding a third of all rows. So the order is cut into ranges of about equal row
+counts and scanned in two levels, whatever the size of the input:
 
 1. ``local``: the running aggregate within each (range, key) group - one
    shuffle on (range, key), so a hot key is spread over all ranges;
@@ -15,7 +15,7 @@ operator can also cut the order into ranges and scan in two levels:
 4. ``combine``: prefix and local joined on (range, key) - the local side
    keeps its partitioning, only the summary side is shuffled.
 
-Every aggregate below is a monoid, so both paths give identical results.
+Every aggregate below is a monoid, so the ranges do not change the result.
 The key is carried as one struct column, which is never null even when its
 fields are; null keys therefore form one group and join like any other.
 """
@@ -28,7 +28,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_R = "__range"
+from rivulet.session import work_dir
+from rivulet.sources.sinks import write_table
+
+RANGE = "__range"
+
+#: Rows of one range of the order column, scanned for each of its keys in one go.
+ROWS_PER_RANGE = 2_000_000
+
 _K = "__key"
 
 
@@ -240,30 +247,16 @@ def First(order, **payload) -> _First:
     return _First(order, payload)
 
 
-def plan_ranges(
-    df: DataFrame,
-    range_col: str,
-    rows_per_range: int,
-    max_ranges: int,
-) -> tuple[int, float, float]:
-    """Choose the number of order ranges from min, max and count of ``range_col``.
-
-    One small aggregate over a single column (answered from Parquet footers
-    when aggregate push-down is on). Equal-width ranges over an arrival-order
-    id keep each (range, key) group bounded by the range size.
-    """
-    row = df.agg(F.min(range_col), F.max(range_col), F.count(F.lit(1))).first()
-    lo, hi, n = row[0], row[1], row[2]
-    if not n or lo is None:
-        return 1, 0.0, 1.0
-    ranges = max(1, min(max_ranges, math.ceil(n / max(1, rows_per_range))))
-    return ranges, float(lo), float(hi)
-
+def in_ranges(df: DataFrame, order: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Write ``df`` cut into ranges of ``order`` and return it with the range number.
 
-def _range_expr(range_col: str, ranges: int, lo: float, hi: float) -> Column:
-    width = (hi - lo + 1.0) / ranges
-    r = F.floor((F.col(range_col).cast("double") - F.lit(lo)) / F.lit(width))
-    return F.least(F.greatest(r, F.lit(0)), F.lit(ranges - 1)).cast("int")
+    Spark samples the order column and cuts where rows are, not where values
+    are, so gaps in it do not fill one range. The written table fixes the ranges
+    for everything that is computed from it. Equal values share a range.
+    """
+    ranges = max(1, math.ceil(df.count() / max(1, rows_per_range)))
+    cut = df.repartitionByRange(ranges, order).withColumn(RANGE, F.spark_partition_id())
+    return write_table(cut, work_dir(df.sparkSession, "ranges"))
 
 
 def running(
@@ -272,48 +265,34 @@ def running(
     order: list[str],
     aggs: dict[str, RunningAgg],
     *,
-    range_col: str | None = None,
-    rows_per_range: int = 2_000_000,
-    max_ranges: int = 4096,
-    ranges: tuple[int, float, float] | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add one rolling aggregate column per entry of ``aggs``.
 
     ``key`` columns (or expressions) define the groups; ``order`` must order
-    each key's rows (ties only among identical rows). ``range_col`` - a
-    numeric column non-decreasing in ``order`` - enables the two-level scan
-    when the input holds more than ``rows_per_range`` rows. ``ranges`` may
-    pass a precomputed ``(count, lo, hi)`` plan.
+    each key's rows (ties only among identical rows). Rows are scanned per range
+    of the first order column and key, and each range starts from what the
+    earlier ones add up to. The input may come from ``in_ranges`` already.
     """
-    if range_col is not None and ranges is None:
-        ranges = plan_ranges(df, range_col, rows_per_range, max_ranges)
-    if range_col is None or ranges is None or ranges[0] <= 1:
-        # One window; a null key value forms its own partition.
-        w = Window.partitionBy(*[_c(k) for k in key]).orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        return df.select(*df.columns, *[a.local(w).alias(n) for n, a in aggs.items()])
-
-    keyed = df.withColumn(_K, F.struct(*[_c(k) for k in key]))
-
-    n_ranges, lo, hi = ranges
-    ranged = keyed.withColumn(_R, _range_expr(range_col, n_ranges, lo, hi))
-    w = Window.partitionBy(_R, _K).orderBy(*order).rowsBetween(
+    columns = [name for name in df.columns if name != RANGE]
+    ranged = df if RANGE in df.columns else in_ranges(df, order[0], rows_per_range)
+    ranged = ranged.withColumn(_K, F.struct(*[_c(k) for k in key]))
+    w = Window.partitionBy(RANGE, _K).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = ranged.select(
-        *df.columns, _R, _K, *[a.local(w).alias(f"__l_{n}") for n, a in aggs.items()]
+        *columns, RANGE, _K, *[a.local(w).alias(f"__l_{n}") for n, a in aggs.items()]
     )
-    summaries = ranged.groupBy(_R, _K).agg(
+    summaries = ranged.groupBy(RANGE, _K).agg(
         *[a.summary().alias(f"__s_{n}") for n, a in aggs.items()]
     )
-    wp = Window.partitionBy(_K).orderBy(_R).rowsBetween(Window.unboundedPreceding, -1)
+    wp = Window.partitionBy(_K).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     prefixes = summaries.select(
-        _R, _K, *[a.prefix(F.col(f"__s_{n}"), wp).alias(f"__p_{n}") for n, a in aggs.items()]
+        RANGE, _K, *[a.prefix(F.col(f"__s_{n}"), wp).alias(f"__p_{n}") for n, a in aggs.items()]
     )
-    joined = local.join(prefixes, [_R, _K], "left")
+    joined = local.join(prefixes, [RANGE, _K], "left")
     return joined.select(
-        *df.columns,
+        *columns,
         *[a.combine(F.col(f"__p_{n}"), F.col(f"__l_{n}")).alias(n) for n, a in aggs.items()],
     )
 
@@ -325,20 +304,18 @@ def final_concat(
     order: str,
     sep: str = ",",
     *,
-    rows_per_range: int = 2_000_000,
-    max_ranges: int = 4096,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Closing value of a rolling concatenation: one ordered join per key.
 
     Built in two levels - ordered pieces per (range, key), then the pieces
     of each key joined in range order - so sorting a hot key is spread out.
     """
-    ranges = plan_ranges(df, order, rows_per_range, max_ranges)
     d = df.select(_c(key).alias("key"), _c(text).alias("__t"), F.col(order).alias("__o"))
-    d = d.withColumn(_R, _range_expr("__o", *ranges) if ranges[0] > 1 else F.lit(0))
+    d = in_ranges(d, "__o", rows_per_range)
     piece = Concat("__t", "__o", sep).summary()
-    pieces = d.groupBy("key", _R).agg(piece.alias("__piece"))
-    ordered = F.array_sort(F.collect_list(F.struct(F.col(_R), F.col("__piece"))))
+    pieces = d.groupBy("key", RANGE).agg(piece.alias("__piece"))
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(RANGE), F.col("__piece"))))
     return pieces.groupBy("key").agg(
         F.array_join(F.transform(ordered, lambda x: x["__piece"]), sep).alias("acc")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_tokens, utf16_length
-from rivulet.operators.rolling import Count, running
+from rivulet.operators.rolling import RANGE, ROWS_PER_RANGE, Count, in_ranges, running
 
 
 def tokenize(
@@ -67,30 +67,19 @@ def running_word_count(
     order: str = "line_id",
     drop_empty: bool = False,
     keep: list[str] | None = None,
-    rows_per_range: int = 2_000_000,
-    ranges: tuple[int, float, float] | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Running count per word in (``order``, pos) order, one row per token.
 
-    The order column ranges are planned on the lines, before tokenizing, so
-    the hot word's tokens are split over all ranges and counted in parallel.
+    The lines are cut into ranges before tokenizing, so the hot word's tokens
+    are spread over all ranges and counted in parallel.
     """
     keep = keep if keep is not None else [order]
-    tokens = tokenize(lines, value, keep=keep, token="word")
+    ranged = in_ranges(lines.select(*dict.fromkeys([*keep, order, value])), order, rows_per_range)
+    tokens = tokenize(ranged, value, keep=[*keep, RANGE], token="word")
     if drop_empty:
         tokens = nonempty(tokens, "word")
-    if ranges is None:
-        from rivulet.operators.rolling import plan_ranges
-
-        ranges = plan_ranges(lines, order, rows_per_range, 4096)
-    return running(
-        tokens,
-        key=["word"],
-        order=[order, "pos"],
-        aggs={"n": Count()},
-        range_col=order,
-        ranges=ranges,
-    )
+    return running(tokens, key=["word"], order=[order, "pos"], aggs={"n": Count()})
 
 
 def tuple_text(*cols: Column | str) -> Column:

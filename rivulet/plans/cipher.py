@@ -7,10 +7,13 @@ cipher runs once per line even when a line is emitted several times.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.cipher import check_password, decrypt_col, encrypt_col, roundtrip_col
+from rivulet.functions.text import upper_case
 from rivulet.operators.sharding import shard_balance, with_shard
 from rivulet.operators.words import word_count
 from rivulet.session import work_dir
@@ -30,6 +33,14 @@ def _decrypted(spark, tables_dir, password):
     return d.select("file_path", "line_no", "value", F.col("__d.plain").alias("plain"), F.col("__d.ok").alias("ok"))
 
 
+def _written_run(rows, out_dir):
+    """Write a run's rows into a new folder below ``out_dir`` and read that folder.
+
+    Earlier runs stay as they are, and a repeated run does not add to them.
+    """
+    return write_table(rows, f"{out_dir}/run={uuid.uuid4().hex}")
+
+
 def encrypt_column(spark: SparkSession, tables_dir: str, password: str = PASSWORD) -> DataFrame:
     """Every text line encrypted into the Base64 line-cipher format."""
     check_password(password)
@@ -80,16 +91,14 @@ def encrypted_file_scan(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     password: str = PASSWORD, copies: int = 2,
 ) -> DataFrame:
-    """Decrypt every line once and emit it ``copies`` times; appended to a sink."""
+    """Decrypt every line once and emit it ``copies`` times; each run writes its own folder."""
     if copies < 1:
         raise ValueError("copies must be at least 1")
     rows = _decrypted(spark, tables_dir, password).select(
         "file_path", "line_no", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
         "plain", "ok",
     )
-    out = out_dir or work_dir(spark, "encrypted_file_scan")
-    rows.write.mode("append").parquet(out)
-    return spark.read.schema(rows.schema).parquet(out)
+    return _written_run(rows, out_dir or work_dir(spark, "encrypted_file_scan"))
 
 
 def sharded_lines(spark: SparkSession, tables_dir: str, shards: int, password: str) -> DataFrame:
@@ -103,7 +112,7 @@ def sharded_lines(spark: SparkSession, tables_dir: str, shards: int, password: s
 def tag_shard(plain, shard):
     """``UPPER(plain + '[index' + shard + ']') + ':' + shard``."""
     return F.concat(
-        F.upper(F.concat(plain, F.lit("[index"), shard.cast("string"), F.lit("]"))),
+        upper_case(F.concat(plain, F.lit("[index"), shard.cast("string"), F.lit("]"))),
         F.lit(":"), shard.cast("string"),
     )
 
@@ -112,13 +121,11 @@ def sharded_encrypted_scan(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     shards: int = 2, password: str = PASSWORD,
 ) -> DataFrame:
-    """Shard, decrypt and tag every line once; appended to a sink."""
+    """Shard, decrypt and tag every line once; each run writes its own folder."""
     rows = sharded_lines(spark, tables_dir, shards, password).select(
         "file_path", "line_no", "shard", tag_shard(F.col("plain"), F.col("shard")).alias("value"), "ok"
     )
-    out = out_dir or work_dir(spark, "sharded_encrypted_scan")
-    rows.write.mode("append").parquet(out)
-    return spark.read.schema(rows.schema).parquet(out)
+    return _written_run(rows, out_dir or work_dir(spark, "sharded_encrypted_scan"))
 
 
 def sharded_write(
@@ -133,10 +140,27 @@ def sharded_write(
     )
 
 
+def shard_write_balance(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+    shards: int = 2, password: str = PASSWORD,
+) -> DataFrame:
+    """Lines, text bytes and file bytes that ``sharded_write`` puts into each shard's folder."""
+    out = out_dir or work_dir(spark, "shard_write_balance")
+    written = sharded_write(spark, tables_dir, out, shards, password)
+    lines = written.groupBy("shard").agg(
+        F.count("*").alias("n_lines"), F.sum(F.octet_length("plain")).alias("plain_bytes")
+    )
+    files = spark.read.parquet(out).select("shard", "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy("shard").agg(F.sum("file_size").alias("file_bytes"))
+    every = spark.range(shards).select(F.col("id").cast("int").alias("shard"))
+    return every.join(lines, "shard", "left").join(sizes, "shard", "left").na.fill(0)
+
+
 def decrypted_word_count(spark: SparkSession, tables_dir: str, password: str = PASSWORD) -> DataFrame:
     """Word counts over the lines that decrypt."""
-    plain = _decrypted(spark, tables_dir, password).filter(F.col("ok")).select(F.col("plain").alias("value"))
-    return word_count(plain)
+    lines = _decrypted(spark, tables_dir, password)
+    # A null line has no tokens. A filter would make Spark decrypt once more for it.
+    return word_count(lines.select(F.when(F.col("ok"), F.col("plain")).alias("value")))
 
 
 def hash_shard(spark: SparkSession, tables_dir: str, shards: int = 2) -> DataFrame:

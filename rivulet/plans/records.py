@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +68,20 @@ def stock_depletion(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def partition_tag(spark: SparkSession, tables_dir: str, tasks: int = 2) -> DataFrame:
-    """Upper-case each line in a per-task function and tag it with the task."""
-    return tag_with_task(read_table(spark, tables_dir, "user_lines"), tasks, keep=["line_id"])
+    """Upper-case each line in a per-task function and tag it with the task.
+
+    Each task logs its start and, at the end, how long it took.
+    """
+
+    def setup(task: int) -> float:
+        logging.getLogger(__name__).info("task %d starts", task)
+        return time.monotonic()
+
+    def teardown(task: int, started: float) -> None:
+        logging.getLogger(__name__).info("task %d took %.1f s", task, time.monotonic() - started)
+
+    lines = read_table(spark, tables_dir, "user_lines")
+    return tag_with_task(lines, tasks, keep=["line_id"], setup=setup, teardown=teardown)
 
 
 # ---------------------------------------------------------------------------
@@ -119,6 +134,28 @@ def parse_feed_messages(
     return accepted.select("partition", "offset", "prefix", "i", "sent_ms")
 
 
+def feed_delay_by_hour(spark: SparkSession, tables_dir: str, topic: str = "feed") -> DataFrame:
+    """Delay from sending to the topic record, per hour and partition, in milliseconds.
+
+    Percentiles are delays that occurred: the smallest that the given share of
+    records does not exceed.
+    """
+    sent = parse_feed(
+        _topic(spark, tables_dir, topic).select("partition", "timestamp", decode_utf8("value").alias("text")), "text"
+    ).filter(F.col("reason").isNull())
+    delays = sent.select(
+        F.date_trunc("hour", "timestamp").alias("hour"),
+        "partition",
+        (F.unix_millis("timestamp") - F.col("sent_ms")).alias("ms"),
+    )
+    return delays.groupBy("hour", "partition").agg(
+        F.count("*").alias("n_records"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").cast("bigint").alias("p50_ms"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY ms)").cast("bigint").alias("p99_ms"),
+        F.max("ms").alias("max_ms"),
+    )
+
+
 def topic_write(
     spark: SparkSession, tables_dir: str, topic: str = "lines", brokers: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rivulet.functions.text import java_text, utf16_length
 from rivulet.operators.rolling import (
-    ArgMax, ArgMin, Concat, First, Max, Min, Sum, final_concat, running,
+    ROWS_PER_RANGE, ArgMax, ArgMin, Concat, Count, First, Max, Min, Sum, final_concat, running,
 )
 from rivulet.operators.udf import ordered_fold
 from rivulet.operators.words import tuple_text
@@ -24,7 +24,6 @@ from rivulet.session import work_dir
 from rivulet.sources.sinks import write_labelled, write_lines, write_table
 from rivulet.sources.tables import read_table
 
-ROWS_PER_RANGE = 2_000_000
 
 
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,8 +39,7 @@ def grouped_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _rolling(spark, tables_dir, aggs, rows_per_range):
     return running(
-        _scores(spark, tables_dir), key=["name"], order=["seq"], aggs=aggs,
-        range_col="seq", rows_per_range=rows_per_range,
+        _scores(spark, tables_dir), key=["name"], order=["seq"], aggs=aggs, rows_per_range=rows_per_range,
     )
 
 
@@ -84,6 +82,23 @@ def rolling_concat(spark: SparkSession, tables_dir: str, rows_per_range: int = R
     return r.select("seq", "name", "acc")
 
 
+def rolling_concat_index(
+    spark: SparkSession, tables_dir: str, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """Each record's place in its name's running score list, and its own item.
+
+    The list at any record is the items of positions 1 to ``pos`` joined by
+    commas, ``list_length`` characters in all. Storing places instead of lists
+    keeps the output in proportion to the records.
+    """
+    scores = _scores(spark, tables_dir).withColumn("item", java_text("score"))
+    placed = running(
+        scores.withColumn("__length", F.length("item")), key=["name"], order=["seq"],
+        aggs={"pos": Count(), "__letters": Sum("__length")}, rows_per_range=rows_per_range,
+    )
+    return placed.select("seq", "name", "pos", "item", (F.col("__letters") + F.col("pos") - 1).alias("list_length"))
+
+
 def final_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per name: rows, total, max, min and the earliest records holding them.
 
@@ -119,7 +134,7 @@ def rolling_concat_by_length(spark: SparkSession, tables_dir: str, rows_per_rang
     """Running comma-joined names per UTF-16 name length, one row per record."""
     r = running(
         _named(spark, tables_dir), key=["key"], order=["seq"], aggs={"acc": Concat("name", "seq")},
-        range_col="seq", rows_per_range=rows_per_range,
+        rows_per_range=rows_per_range,
     )
     return r.select("seq", "key", "acc")
 
@@ -138,7 +153,7 @@ def rolling_aggregates_by_length(
     """
     named = _named(spark, tables_dir)
     r = running(
-        named, key=["key"], order=["seq"], range_col="seq", rows_per_range=rows_per_range,
+        named, key=["key"], order=["seq"], rows_per_range=rows_per_range,
         aggs={
             "first": First("seq", name="name"),
             "sum": Sum("score"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.cipher import check_password, decrypt_col
-from rivulet.functions.text import decode_utf8, split_tokens, utf16_length
+from rivulet.functions.text import upper_case, decode_utf8, split_tokens, utf16_length
 from rivulet.operators.records import deplete, parse_pairs, user_text
 from rivulet.plans.cipher import PASSWORD, tag_shard
 from rivulet.plans.records import STOCK_DELIMITER
@@ -70,7 +70,7 @@ def stream_upper_lines(
     """Upper-case every line as it arrives."""
     stream = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger)
     return _to_files(
-        spark, "stream_upper_lines", stream.select("line_id", F.upper("value").alias("value")),
+        spark, "stream_upper_lines", stream.select("line_id", upper_case("value").alias("value")),
         out_dir, checkpoint,
     )
 
@@ -182,7 +182,7 @@ def topic_upper_stream(
 ) -> DataFrame:
     """Message bodies of one topic, decoded and upper-cased as they arrive."""
     rows = _topic_stream(spark, tables_dir, topic).select(
-        "partition", "offset", F.upper(decode_utf8("value")).alias("value")
+        "partition", "offset", upper_case(decode_utf8("value")).alias("value")
     )
     return _to_files(spark, "topic_upper_stream", rows, out_dir, checkpoint)
 

@@ -6,7 +6,8 @@ does not number lines. Within one task, lines come in file order, so
 block) is the line's index in its block. A small aggregate gives each
 block's line count and a window over the blocks of a file turns those into
 the number of lines before each block. No file is ever read by one task as
-a whole.
+a whole. The numbered lines are written once, and both the counts and the lines
+come from that table.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.session import work_dir
+from rivulet.sources.sinks import write_table
+
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
@@ -37,6 +41,8 @@ def scan_text_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("rid"),
         )
     )
+    # Numbers hold within one scan only: a second one may split the files differently.
+    raw = write_table(raw, work_dir(spark, "text_lines"))
     blocks = raw.groupBy("uri", "block").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("lines")
     )

@@ -5,8 +5,8 @@ from rivulet.operators.records import deplete, parse_feed, parse_pairs, user_tex
 
 
 def test_user_lines(spark):
-    cases = {"admin-123456": ("admin", 123456), "a-1-2": ("a", 1), "-5": ("", 5), "a-+7": ("a", 7),
-             "a-7-": ("a", 7), "kelo-٤٥": ("kelo", 45)}
+    cases = {"otto-731": ("otto", 731), "a-1-2": ("a", 1), "-5": ("", 5), "a-+7": ("a", 7),
+             "a-7-": ("a", 7), "mira-٤٥": ("mira", 45)}
     rejects = {"a": "missing field", "a-": "missing field", "-": "missing field", "": "missing field",
                "a--5": "bad integer", "a- 7": "bad integer", "a-7\r": "bad integer", "a-7.5": "bad integer",
                "a-2147483648": "bad integer"}
@@ -16,13 +16,13 @@ def test_user_lines(spark):
         assert (out[v].name, out[v].age, out[v].reason) == (name, age, None)
     for v, reason in rejects.items():
         assert out[v].reason == reason and out[v].name is None
-    df = spark.createDataFrame([("kelo", 4521), ("a'b", -0)], "name string, age int")
+    df = spark.createDataFrame([("mira", 318), ("a'b", -0)], "name string, age int")
     assert [r[0] for r in df.select(user_text()).collect()] == [
-        "User{name='kelo', age=4521}", "User{name='a'b', age=0}"]
+        "User{name='mira', age=318}", "User{name='a'b', age=0}"]
 
 
 def test_stock_depletion_closed_form(spark):
-    qs = [41, 121, 303, 20, 11, 10, -5, 51, 101, 202, 2147483647]
+    qs = [37, 12, 640, 30, 11, 10, -5, 99, 110, 2147483647]
     df = spark.createDataFrame([(q,) for q in qs], "q int")
     rem, steps = deplete("q")
     out = [(r[0], r[1]) for r in df.select(rem, steps).collect()]
@@ -40,7 +40,7 @@ def test_stock_depletion_closed_form(spark):
 
 
 def test_iterate_agrees_with_closed_form(spark):
-    df = spark.createDataFrame([(i, q) for i, q in enumerate([41, 20, 11, 10, -5, 95, 0])], "id long, q int")
+    df = spark.createDataFrame([(i, q) for i, q in enumerate([37, 30, 11, 10, -5, 88, 0])], "id long, q int")
     looped = iterate(df, lambda d: d.withColumn("q", F.col("q") - 10), lambda d: F.col("q") > 10,
                      max_rounds=20, checkpoint_every=3)
     rem, steps = deplete("q")
@@ -49,20 +49,36 @@ def test_iterate_agrees_with_closed_form(spark):
 
 
 def test_stock_delimiter(spark):
-    rows = [(1, "香蕉，51"), (2, "x,20"), (3, "y，"), (4, "z，1，2"), (5, "，7")]
+    rows = [(1, "梨子，68"), (2, "x,20"), (3, "y，"), (4, "z，1，2"), (5, "，7")]
     out = {r.line_id: r for r in parse_pairs(spark.createDataFrame(rows, "line_id long, value string"),
                                              delimiter="，", text_name="item", int_name="q").collect()}
-    assert (out[1].item, out[1].q) == ("香蕉", 51)
+    assert (out[1].item, out[1].q) == ("梨子", 68)
     assert out[2].reason == "missing field" and out[3].reason == "missing field"
     assert (out[4].item, out[4].q) == ("z", 1) and (out[5].item, out[5].q) == ("", 7)
 
 
 def test_feed_messages(spark):
-    rows = [("hello spark34,1772410092239",), ("ping relay 10,17",), ("x,1",), ("a1b2,3",), ("7,8,9",),
+    rows = [("north relay34,1772410092239",), ("ping relay 10,17",), ("x,1",), ("a1b2,3",), ("7,8,9",),
             (None,), ("p99999999999,1",), ("p1,",)]
     out = parse_feed(spark.createDataFrame(rows, "text string")).collect()
     got = [(r.prefix, r.i, r.sent_ms) if r.reason is None else r.reason for r in out]
-    assert got[0] == ("hello spark", 34, 1772410092239)
+    assert got[0] == ("north relay", 34, 1772410092239)
     assert got[1] == ("ping relay ", 10, 17)
     assert got[2] == "malformed" and got[3] == ("a1b", 2, 3) and got[4] == "malformed"
     assert got[5] == "null value" and got[6] == "counter out of range" and got[7] == "malformed"
+
+
+def test_feed_delays(spark, tiny):
+    from rivulet.plans import records
+
+    found = records.feed_delay_by_hour(spark, tiny).collect()
+    assert sum(r.n_records for r in found) == records.parse_feed_messages(spark, tiny).count()
+    topic = spark.read.parquet(f"{tiny}/topic_records.parquet").where("topic = 'feed'")
+    sent = topic.select("partition", "timestamp", F.expr("try_cast(split(decode(value, 'UTF-8'), ',')[1] as bigint)").alias("ms"))
+    delays = {}
+    for r in sent.where("ms is not null").select("*", F.unix_millis("timestamp").alias("at")).collect():
+        delays.setdefault((r.at // 3_600_000, r.partition), []).append(r.at - r.ms)
+    for r in found[:50]:
+        own = sorted(delays[int(r.hour.replace(tzinfo=__import__("datetime").UTC).timestamp()) // 3600, r.partition])
+        assert (r.n_records, r.max_ms) == (len(own), own[-1])
+        assert (r.p50_ms, r.p99_ms) == (own[-(-len(own) // 2) - 1], own[-(-99 * len(own) // 100) - 1])

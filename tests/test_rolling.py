@@ -2,12 +2,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import java_text, utf16_length
 from rivulet.operators.rolling import (
-    ArgMax, ArgMin, Concat, Count, First, Max, Min, Sum, final_concat, running,
+    RANGE, ArgMax, ArgMin, Concat, Count, First, Max, Min, Sum, final_concat, in_ranges, running,
 )
 
-F3 = [(0, "math2", 200), (1, "chinese2", 20), (2, "math1", 100), (3, "chinese1", 10),
-      (4, "math4", 400), (5, "chinese4", 40), (6, "math3", 300), (7, "chinese3", 30)]
-
 AGGS = lambda: {
     "first": First("seq", name="name"),
     "sum": Sum("score"), "max": Max("score"), "min": Min("score"),
@@ -20,19 +17,16 @@ def _scores(spark, rows):
     return spark.createDataFrame(rows, "seq long, name string, score int")
 
 
-def test_rolling_aggregates_by_length_fixture(spark):
-    df = _scores(spark, F3).withColumn("key", utf16_length("name"))
+def test_aggregates_keyed_by_name_length(spark):
+    rows = [(1, "kiwi", -4), (2, "fig", 9), (3, "plum", None), (7, "pear", -4), (8, "nut", 9), (9, "lime", 6)]
+    df = _scores(spark, rows).withColumn("key", utf16_length("name"))
     out = {r.seq: r for r in running(df, ["key"], ["seq"], AGGS()).collect()}
-    expect = {  # seq: (sum, max, maxBy name, min, minBy name)
-        0: (200, 200, "math2", 200, "math2"), 2: (300, 200, "math2", 100, "math1"),
-        4: (700, 400, "math4", 100, "math1"), 6: (1000, 400, "math4", 100, "math1"),
-        1: (20, 20, "chinese2", 20, "chinese2"), 3: (30, 20, "chinese2", 10, "chinese1"),
-        5: (70, 40, "chinese4", 10, "chinese1"), 7: (100, 40, "chinese4", 10, "chinese1"),
+    got = {seq: (r.sum, r.max, r.maxBy.name, r.min, r.minBy.name, r.cnt, r.first.name) for seq, r in out.items()}
+    assert got == {
+        1: (-4, -4, "kiwi", -4, "kiwi", 1, "kiwi"), 3: (-4, -4, "kiwi", -4, "kiwi", 2, "kiwi"),
+        7: (-8, -4, "kiwi", -4, "kiwi", 3, "kiwi"), 9: (-2, 6, "lime", -4, "kiwi", 4, "kiwi"),
+        2: (9, 9, "fig", 9, "fig", 1, "fig"), 8: (18, 9, "fig", 9, "fig", 2, "fig"),
     }
-    for seq, (s, mx, mxn, mn, mnn) in expect.items():
-        r = out[seq]
-        assert (r.sum, r.max, r.maxBy.name, r.min, r.minBy.name) == (s, mx, mxn, mn, mnn)
-        assert r.first.name == ("math2" if seq % 2 == 0 else "chinese2")
 
 
 def test_ties_hold_the_earliest_row(spark):
@@ -53,25 +47,43 @@ def test_nulls_and_null_keys(spark):
     assert out[6].maxBy.o == -5
 
 
-def test_concat_fixture(spark):
-    words = "a bb cc c dd e f g h i z ss bb zz".split()
-    df = spark.createDataFrame(list(enumerate(words)), "seq long, v string").withColumn("key", F.length("v"))
-    rows = running(df, ["key"], ["seq"], {"acc": Concat("v", "seq")}).orderBy("seq").collect()
-    assert [r.acc for r in rows[:5]] == ["a", "bb", "bb,cc", "a,c", "bb,cc,dd"]
-    finals = {r.key: r.acc for r in final_concat(df, "key", "v", "seq", rows_per_range=3).collect()}
-    assert finals == {1: "a,c,e,f,g,h,i,z", 2: "bb,cc,dd,ss,bb,zz"}
+def test_concatenation_over_ranges(spark):
+    rows = [(2, "x", "up"), (3, "y", "to"), (50, "x", None), (51, "x", "it"), (900, "y", "")]
+    df = spark.createDataFrame(rows, "seq long, key string, v string")
+    out = running(df, ["key"], ["seq"], {"acc": Concat(F.coalesce("v", F.lit("-")), "seq")}, rows_per_range=2)
+    assert {r.seq: r.acc for r in out.collect()} == {2: "up", 3: "to", 50: "up,-", 51: "up,-,it", 900: "to,"}
+    finals = final_concat(df, "key", F.coalesce("v", F.lit("-")), "seq", rows_per_range=2).collect()
+    assert {r.key: r.acc for r in finals} == {"x": "up,-,it", "y": "to,"}
+
+
+def test_ranges_hold_equal_row_counts_despite_gaps(spark):
+    ids = [*range(1000), 10**9, 10**15, *range(10**17, 10**17 + 1000)]
+    df = spark.createDataFrame([(i,) for i in ids], "seq long")
+    sizes = [r["count"] for r in in_ranges(df, "seq", rows_per_range=200).groupBy(RANGE).count().collect()]
+    assert len(sizes) >= 9 and max(sizes) < 400
+
+
+def test_list_is_rebuilt_from_its_index(spark, tiny):
+    from rivulet.plans import scores
+
+    lists = {r.seq: r.acc for r in scores.rolling_concat(spark, tiny).collect()}
+    texts = {}
+    for r in sorted(scores.rolling_concat_index(spark, tiny, rows_per_range=50).collect(), key=lambda r: r.seq):
+        own = texts.setdefault(r.name, [])
+        own.append(r.item)
+        assert r.pos == len(own) and ",".join(own) == lists[r.seq] and r.list_length == len(lists[r.seq])
 
 
 def test_ranged_scan_equals_single_window(spark, tiny):
     from rivulet.sources.tables import read_table
 
     s = read_table(spark, tiny, "score_records").select("seq", "name", "score")
-    one = running(s, ["name"], ["seq"], AGGS(), range_col="seq", rows_per_range=10**9)
-    many = running(s, ["name"], ["seq"], AGGS(), range_col="seq", rows_per_range=17)
+    one = running(s, ["name"], ["seq"], AGGS(), rows_per_range=10**9)
+    many = running(s, ["name"], ["seq"], AGGS(), rows_per_range=17)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     named = s.filter(F.col("name").isNotNull()).withColumn("key", utf16_length("name"))
-    a = running(named, ["key"], ["seq"], AGGS(), range_col="seq", rows_per_range=10**9)
-    b = running(named, ["key"], ["seq"], AGGS(), range_col="seq", rows_per_range=11)
+    a = running(named, ["key"], ["seq"], AGGS(), rows_per_range=10**9)
+    b = running(named, ["key"], ["seq"], AGGS(), rows_per_range=11)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 

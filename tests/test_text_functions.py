@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import (
-    hash_shard, java_string_hash, parse_java_int, split_fields, split_tokens, utf16_length,
+    hash_shard, java_string_hash, parse_java_int, split_fields, split_tokens, upper_case, utf16_length,
 )
 
 
@@ -17,7 +17,7 @@ def test_tokens_follow_java_split(spark):
         "  ": [],
         "a\tb \r": ["a\tb", "\r"],
         "x y": ["x y"],
-        "Hello HBase Phoenix   ": ["Hello", "HBase", "Phoenix"],
+        "wind and  rain  ": ["wind", "and", "", "rain"],
     }
     for value, expected in cases.items():
         assert one(spark, split_tokens, value) == expected, repr(value)
@@ -35,6 +35,10 @@ def test_java_hash_vectors(spark):
         assert one(spark, java_string_hash, value) == h
 
 
+def test_java_hash_of_null_is_null(spark):
+    assert one(spark, java_string_hash, None) is None
+
+
 def test_shard_takes_abs_in_64_bits(spark):
     df = spark.createDataFrame([(-2147483648,), (96354,), (1772899,), (0,)], "h int")
     two = [r[0] for r in df.select(hash_shard(F.col("h"), 2)).collect()]
@@ -44,7 +48,7 @@ def test_shard_takes_abs_in_64_bits(spark):
 
 
 def test_parse_java_int(spark):
-    cases = {"4521": 4521, "+7": 7, "-0": 0, "٤٥": 45, "007": 7,
+    cases = {"318": 318, "+7": 7, "-0": 0, "٤٥": 45, "007": 7,
              " 7": None, "7\r": None, "7.5": None, "2147483648": None, "-2147483648": -2147483648,
              "": None, "+": None, "--5": None, "７": 7}
     for value, expected in cases.items():
@@ -62,4 +66,15 @@ def test_split_fields_drops_trailing_empties(spark):
 
 def test_upper_uses_full_case_mapping(spark):
     df = spark.createDataFrame([("straße ﬁ ŉ ı i ς",)], "v string")
-    assert df.select(F.upper("v")).first()[0] == "STRASSE FI ʼN I I Σ"
+    assert df.select(upper_case("v")).first()[0] == "STRASSE FI ʼN I I Σ"
+
+
+def test_upper_ignores_the_locale(spark):
+    locale = spark.sparkContext._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        df = spark.createDataFrame([("iß",)], "v string")
+        assert df.select(upper_case("v")).first()[0] == "ISS"
+    finally:
+        locale.setDefault(before)

@@ -42,3 +42,17 @@ def test_shards_cover_every_line_once(spark, tiny):
         bal = shard_balance(lines, n).collect()
         assert len(bal) == n and sum(r.lines for r in bal) == lines.count()
         assert sum(r.distinct_values for r in bal) == lines.select("value").distinct().count()
+
+
+def test_setup_and_teardown_run_once_per_task(spark, scratch):
+    from rivulet.operators.sharding import tag_with_task
+
+    def note(what, task):
+        with open(f"{scratch}/{what}", "a") as log:
+            log.write(f"{task}\n")
+
+    df = spark.createDataFrame([(i, "a") for i in range(40)], "line_id long, value string")
+    tagged = tag_with_task(df, 3, setup=lambda task: note("up", task), teardown=lambda task, _: note("down", task))
+    assert len(tagged.collect()) == 40
+    for what in ("up", "down"):
+        assert sorted(open(f"{scratch}/{what}").read().split()) == ["0", "1", "2"]

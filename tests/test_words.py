@@ -1,23 +1,17 @@
-from pyspark.sql import functions as F
-
 from rivulet.operators import words
 
 
-def test_word_count_file_fixture(spark):
-    lines = [f"left0{i} right0{i}" for i in range(1, 9)] * 2
-    df = spark.createDataFrame([(v,) for v in lines], "value string")
+def test_word_count_of_uneven_lines(spark):
+    df = spark.createDataFrame([("oak elm oak",), ("elm",), ("Oak  ",), ("ash oak",)], "value string")
     out = {r.word: r.n for r in words.word_count(df).collect()}
-    assert len(out) == 16 and set(out.values()) == {2}
+    assert out == {"oak": 3, "elm": 2, "Oak": 1, "ash": 1}
 
 
-def test_running_nonempty_word_count_fixture(spark):
-    lines = ["Hello Hadoop", "Hello Hive", "Hello HBase Phoenix   ", "Hello ClickHouse     "]
-    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+def test_running_count_without_empty_words(spark):
+    df = spark.createDataFrame([(3, "tea  milk"), (5, " tea tea"), (90, "milk ")], "line_id long, value string")
     out = words.running_word_count(df, drop_empty=True, rows_per_range=1).orderBy("line_id", "pos").collect()
-    assert [(r.word, r.n) for r in out] == [
-        ("Hello", 1), ("Hadoop", 1), ("Hello", 2), ("Hive", 1), ("Hello", 3), ("HBase", 1),
-        ("Phoenix", 1), ("Hello", 4), ("ClickHouse", 1),
-    ]
+    assert [(r.line_id, r.pos, r.word, r.n) for r in out] == [
+        (3, 0, "tea", 1), (3, 2, "milk", 1), (5, 1, "tea", 2), (5, 2, "tea", 3), (90, 0, "milk", 2)]
 
 
 def test_running_count_keeps_empty_words_and_copies(spark):
