@@ -23,6 +23,7 @@ from rivulet.operators.records import deplete, parse_pairs, user_text
 from rivulet.plans.cipher import PASSWORD, tag_shard
 from rivulet.plans.records import STOCK_DELIMITER
 from rivulet.operators.sharding import with_shard
+from rivulet.sources.sinks import write_lines
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import keyed
 from rivulet.streaming.runner import (
@@ -37,6 +38,20 @@ def _to_files(spark, job, stream, out_dir, checkpoint, partition_by=None) -> Dat
     return read_sink(spark, out, stream.schema)
 
 
+def _to_table_and_text(spark, job, stream, line, out_dir, checkpoint) -> DataFrame:
+    """Each micro-batch as table rows and, below ``text``, as plain text lines."""
+    out, cp = stream_locations(spark, job, out_dir, checkpoint)
+    to_table = idempotent_batch_writer(f"{out}/table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_lines(F.col(line), batch, f"{out}/text/batch={batch_id}")
+        to_table(batch, batch_id)
+
+    finish(start_foreach_batch(stream, write, cp))
+    schema = T.StructType([*stream.schema.fields, T.StructField("batch", T.LongType())])
+    return read_sink(spark, f"{out}/table", schema).drop("batch")
+
+
 def _split_batches(spark, job, stream, accepted, out_dir, checkpoint) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows of every micro-batch into two subfolders."""
     out, cp = stream_locations(spark, job, out_dir, checkpoint)
@@ -67,12 +82,10 @@ def stream_upper_lines(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Upper-case every line as it arrives."""
+    """Upper-case every line as it arrives and append it as text."""
     stream = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger)
-    return _to_files(
-        spark, "stream_upper_lines", stream.select("line_id", upper_case("value").alias("value")),
-        out_dir, checkpoint,
-    )
+    upper = stream.select("line_id", upper_case("value").alias("value"))
+    return _to_table_and_text(spark, "stream_upper_lines", upper, "value", out_dir, checkpoint)
 
 
 def labelled_lines(stream: DataFrame, label: str, sink_parallelism: int = 1) -> DataFrame:
@@ -94,9 +107,8 @@ def stream_print_labelled(
 ) -> DataFrame:
     """Every line prefixed with a sink label."""
     stream = read_table_stream(spark, tables_dir, "text_lines")
-    return _to_files(
-        spark, "stream_print_labelled", labelled_lines(stream, label, sink_parallelism), out_dir, checkpoint
-    )
+    labelled = labelled_lines(stream, label, sink_parallelism)
+    return _to_table_and_text(spark, "stream_print_labelled", labelled, "line", out_dir, checkpoint)
 
 
 def stream_user_records(

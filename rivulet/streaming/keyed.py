@@ -153,17 +153,17 @@ def _scan_bucket(pdf: pd.DataFrame, key: str, value: str, seq: str, state: Group
     lo = np.where(mask, vals, _BIG)
     run_max = np.maximum(p_hi, pd.Series(hi).groupby(codes).cummax().to_numpy())
     run_min = np.minimum(p_lo, pd.Series(lo).groupby(codes).cummin().to_numpy())
-    prev_max = pd.Series(run_max).groupby(codes).shift(1).to_numpy()
-    prev_min = pd.Series(run_min).groupby(codes).shift(1).to_numpy()
-    prev_max = np.where(np.isnan(prev_max), p_hi.astype(float), prev_max)
-    prev_min = np.where(np.isnan(prev_min), p_lo.astype(float), prev_min)
+    # Row numbers are passed along, not values: 64-bit values do not fit a float.
+    rows = pd.Series(np.arange(n))
+    earlier = rows.groupby(codes).shift(1, fill_value=-1).to_numpy()
+    prev_max = np.where(earlier >= 0, run_max[earlier], p_hi)
+    prev_min = np.where(earlier >= 0, run_min[earlier], p_lo)
     new_max = mask & (hi > prev_max)
     new_min = mask & (lo < prev_min)
 
     def holder(new, p_seq):
-        held = pd.Series(np.where(new, seqs.astype("float64"), np.nan)).groupby(codes).ffill().to_numpy()
-        held = np.where(np.isnan(held), np.where(p_has, p_seq, 0).astype(float), held)
-        return held.astype(np.int64)
+        held = rows.where(new).groupby(codes).ffill().fillna(-1).astype(np.int64).to_numpy()
+        return np.where(held >= 0, seqs[held], np.where(p_has, p_seq, 0))
 
     max_seq = holder(new_max, p_maxs)
     min_seq = holder(new_min, p_mins)

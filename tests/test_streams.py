@@ -90,3 +90,18 @@ def test_word_streams_equal_batch_across_restart(spark, tiny, scratch):
     assert _rows(final) == _rows(text.batch_word_count(spark, tiny, os.path.join(scratch, "bwc")))
     assert _rows(running) == _rows(text.running_word_count(spark, tiny))
     assert _rows(landed) == _rows(text.repartition_lines(spark, tiny))
+
+
+def test_sequence_numbers_beyond_doubles(spark, scratch):
+    tables, high = os.path.join(scratch, "tables"), 2**53 + 1
+    rows = [(high, "a", 5), (high + 1, "a", 5), (high + 2, "a", 4)]
+    df = spark.createDataFrame(rows, "seq long, name string, score int")
+    df.selectExpr("*", "timestamp'2026-03-02' as arrived_at").coalesce(1).write.parquet(f"{tables}/score_records.parquet")
+    held = {(r.agg, r.seq): r.held_seq for r in streams.stream_fan_out(spark, tables).collect()}
+    assert held["maxBy", high + 2] == high and held["minBy", high + 2] == high + 2
+
+
+def test_upper_stream_also_writes_text(spark, tiny, scratch):
+    found = streams.stream_upper_lines(spark, tiny, f"{scratch}/out", f"{scratch}/cp")
+    lines = spark.read.option("lineSep", "\n").text(f"{scratch}/out/text").select("value")
+    assert sorted(r.value for r in lines.collect()) == sorted(r.value for r in found.collect())
