@@ -152,3 +152,9 @@ def java_text(value: ColumnOrName) -> Column:
 def decode_utf8(binary: ColumnOrName) -> Column:
     """Decode UTF-8 bytes, replacing each malformed sequence with U+FFFD."""
     return F.make_valid_utf8(_col(binary).cast("string"))
+
+
+def utc_date(timestamp: ColumnOrName) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(_col(timestamp)) / 86400)
+    return F.date_from_unix_date(days.cast("int"))

@@ -16,6 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import work_dir
+from rivulet.sources.sinks import write_table
+
+_LOOPING = "__looping"
+
 
 def iterate(
     df: DataFrame,
@@ -28,20 +33,23 @@ def iterate(
     """Apply ``step`` to each row while ``condition`` holds; count the rounds.
 
     Returns every row after its last step with a ``steps_col`` count. Raises
-    if rows remain in the loop after ``max_rounds`` rounds.
+    if rows remain in the loop after ``max_rounds`` rounds. Rows are written
+    every ``checkpoint_every`` rounds; those that have finished are not written again.
     """
     looping = df.withColumn(steps_col, F.lit(0).cast("bigint"))
     done = None
-    for i in range(max_rounds + 1):
-        cond = condition(looping)
-        finished = looping.filter(~cond | cond.isNull())
+    for start in range(0, max_rounds + 1, checkpoint_every):
+        rows = None
+        for _ in range(start, min(start + checkpoint_every, max_rounds + 1)):
+            again = F.coalesce(condition(looping), F.lit(False))
+            finished = looping.filter(~again).withColumn(_LOOPING, F.lit(False))
+            rows = finished if rows is None else rows.unionByName(finished)
+            looping = step(looping.filter(again)).withColumn(steps_col, F.col(steps_col) + 1)
+        rows = rows.unionByName(looping.withColumn(_LOOPING, F.lit(True)))
+        written = write_table(rows, work_dir(df.sparkSession, "rounds"))
+        finished = written.filter(~F.col(_LOOPING)).drop(_LOOPING)
         done = finished if done is None else done.unionByName(finished)
-        looping = step(looping.filter(cond)).withColumn(steps_col, F.col(steps_col) + 1)
-        if (i + 1) % checkpoint_every == 0:
-            looping = looping.checkpoint()
-            done = done.checkpoint()
-            if looping.isEmpty():
-                return done
-    if not looping.isEmpty():
-        raise RuntimeError(f"iteration did not finish within {max_rounds} rounds")
-    return done
+        looping = written.filter(_LOOPING).drop(_LOOPING)
+        if looping.isEmpty():
+            return done
+    raise RuntimeError(f"iteration did not finish within {max_rounds} rounds")

@@ -247,32 +247,35 @@ def First(order, **payload) -> _First:
     return _First(order, payload)
 
 
-def in_ranges(df: DataFrame, order: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def in_ranges(
+    df: DataFrame, order: str, rows_per_range: int = ROWS_PER_RANGE, path: str | None = None
+) -> DataFrame:
     """Write ``df`` cut into ranges of ``order`` and return it with the range number.
 
     Spark samples the order column and cuts where rows are, not where values
     are, so gaps in it do not fill one range. The written table fixes the ranges
-    for everything that is computed from it. Equal values share a range.
+    for everything that is computed from it. Equal values share a range. The
+    table is written to ``path``, by default a new folder.
     """
     ranges = max(1, math.ceil(df.count() / max(1, rows_per_range)))
     cut = df.repartitionByRange(ranges, order).withColumn(RANGE, F.spark_partition_id())
-    return write_table(cut, work_dir(df.sparkSession, "ranges"))
+    return write_table(cut, path or work_dir(df.sparkSession, "ranges"))
 
 
-def running(
+def continued(
     df: DataFrame,
     key: list[Column | str],
     order: list[str],
     aggs: dict[str, RunningAgg],
+    earlier: DataFrame | None = None,
     *,
     rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add one rolling aggregate column per entry of ``aggs``.
+) -> tuple[DataFrame, DataFrame]:
+    """Rolling aggregates that go on from ``earlier`` totals, and the totals afterwards.
 
-    ``key`` columns (or expressions) define the groups; ``order`` must order
-    each key's rows (ties only among identical rows). Rows are scanned per range
-    of the first order column and key, and each range starts from what the
-    earlier ones add up to. The input may come from ``in_ranges`` already.
+    The first table is that of ``running``. The second has one row per key seen
+    so far; given as ``earlier`` to the next call, whose rows all come later, it
+    continues every key. It counts as one more range before the others.
     """
     columns = [name for name in df.columns if name != RANGE]
     ranged = df if RANGE in df.columns else in_ranges(df, order[0], rows_per_range)
@@ -286,15 +289,40 @@ def running(
     summaries = ranged.groupBy(RANGE, _K).agg(
         *[a.summary().alias(f"__s_{n}") for n, a in aggs.items()]
     )
-    wp = Window.partitionBy(_K).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = summaries.select(
-        RANGE, _K, *[a.prefix(F.col(f"__s_{n}"), wp).alias(f"__p_{n}") for n, a in aggs.items()]
-    )
-    joined = local.join(prefixes, [RANGE, _K], "left")
-    return joined.select(
+    if earlier is not None:
+        summaries = summaries.unionByName(earlier.withColumn(RANGE, F.lit(-1)))
+    by_key = Window.partitionBy(_K).orderBy(RANGE)
+
+    def added_up(last: int, name: str) -> list[Column]:
+        w = by_key.rowsBetween(Window.unboundedPreceding, last)
+        return [a.prefix(F.col(f"__s_{n}"), w).alias(f"__{name}_{n}") for n, a in aggs.items()]
+
+    joined = local.join(summaries.select(RANGE, _K, *added_up(-1, "p")), [RANGE, _K], "left")
+    rows = joined.select(
         *columns,
         *[a.combine(F.col(f"__p_{n}"), F.col(f"__l_{n}")).alias(n) for n, a in aggs.items()],
     )
+    final = F.lead(RANGE).over(by_key).isNull().alias("__final")
+    totals = summaries.select(_K, *added_up(Window.currentRow, "s"), final).where("__final").drop("__final")
+    return rows, totals
+
+
+def running(
+    df: DataFrame,
+    key: list[Column | str],
+    order: list[str],
+    aggs: dict[str, RunningAgg],
+    *,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Add one rolling aggregate column per entry of ``aggs``.
+
+    ``key`` columns (or expressions) define the groups; ``order`` must order
+    each key's rows (ties only among identical rows). Rows are scanned per range
+    of the first order column and key, and each range starts from what the
+    earlier ones add up to. The input may come from ``in_ranges`` already.
+    """
+    return continued(df, key, order, aggs, rows_per_range=rows_per_range)[0]
 
 
 def final_concat(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_tokens, utf16_length
-from rivulet.operators.rolling import RANGE, ROWS_PER_RANGE, Count, in_ranges, running
+from rivulet.operators.rolling import RANGE, ROWS_PER_RANGE, Count, continued, in_ranges
 
 
 def tokenize(
@@ -61,12 +61,29 @@ def count_by_utf16_length(lines: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def counted_on(
+    lines: DataFrame,
+    earlier: DataFrame | None = None,
+    *,
+    value: str = "value",
+    order: list[str],
+    drop_empty: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Running count per word of lines from ``in_ranges``, and the counts to go on from.
+
+    One row per token: the ``order`` columns, pos, word and n. See ``rolling.continued``.
+    """
+    tokens = tokenize(lines, value, keep=[*order, RANGE], token="word")
+    if drop_empty:
+        tokens = nonempty(tokens, "word")
+    return continued(tokens, ["word"], [*order, "pos"], {"n": Count()}, earlier)
+
+
 def running_word_count(
     lines: DataFrame,
     value: str = "value",
     order: str = "line_id",
     drop_empty: bool = False,
-    keep: list[str] | None = None,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Running count per word in (``order``, pos) order, one row per token.
@@ -74,12 +91,8 @@ def running_word_count(
     The lines are cut into ranges before tokenizing, so the hot word's tokens
     are spread over all ranges and counted in parallel.
     """
-    keep = keep if keep is not None else [order]
-    ranged = in_ranges(lines.select(*dict.fromkeys([*keep, order, value])), order, rows_per_range)
-    tokens = tokenize(ranged, value, keep=[*keep, RANGE], token="word")
-    if drop_empty:
-        tokens = nonempty(tokens, "word")
-    return running(tokens, key=["word"], order=[order, "pos"], aggs={"n": Count()})
+    ranged = in_ranges(lines.select(order, value), order, rows_per_range)
+    return counted_on(ranged, value=value, order=[order], drop_empty=drop_empty)[0]
 
 
 def tuple_text(*cols: Column | str) -> Column:

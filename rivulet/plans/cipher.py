@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.cipher import check_password, decrypt_col, encrypt_col, roundtrip_col
+from rivulet.functions.cipher import check_password, decrypt_col, encrypt_col, recode_col, roundtrip_col
 from rivulet.functions.text import upper_case
 from rivulet.operators.sharding import shard_balance, with_shard
 from rivulet.operators.words import word_count
@@ -22,6 +22,8 @@ from rivulet.sources.tables import read_table
 
 PASSWORD = "nightly7Q-ledger"
 
+NEXT_PASSWORD = "copper4W-ledger"
+
 
 def _cipher_lines(spark, tables_dir):
     return read_table(spark, tables_dir, "cipher_lines")
@@ -87,6 +89,23 @@ def encrypt_text_file(
     return table
 
 
+def rotate_cipher_password(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+    password: str = PASSWORD, new_password: str = NEXT_PASSWORD,
+) -> DataFrame:
+    """The encrypted line files written anew under another password.
+
+    Lines that do not decrypt keep their place and text in the new files and are
+    also listed in a table of rejects.
+    """
+    out = out_dir or work_dir(spark, "rotate_cipher_password")
+    moved = _cipher_lines(spark, tables_dir).withColumn("__r", recode_col("value", password, new_password))
+    table = write_table(moved.select("file_path", "line_no", "__r.cipher", "__r.ok"), f"{out}/table")
+    write_files_by(table, "file_path", ["line_no"], F.col("cipher"), f"{out}/files")
+    write_table(table.where(~F.col("ok")).select("file_path", "line_no", "cipher"), f"{out}/rejects")
+    return table
+
+
 def encrypted_file_scan(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     password: str = PASSWORD, copies: int = 2,

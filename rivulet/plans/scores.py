@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,7 +139,33 @@ def rolling_concat_by_length(spark: SparkSession, tables_dir: str, rows_per_rang
     return r.select("seq", "key", "acc")
 
 
-AGG_LABELS = ["sum", "max", "min", "maxBy", "minBy"]
+#: The rolling aggregates of ``labelled``.
+NAMED_AGGS = {
+    "first": First("seq", name="name"),
+    "sum": Sum("score"),
+    "max": Max("score"),
+    "min": Min("score"),
+    "maxBy": ArgMax("score", "seq", name="name", seq="seq"),
+    "minBy": ArgMin("score", "seq", name="name", seq="seq"),
+}
+
+
+def labelled(rolled: DataFrame, *keep: str) -> DataFrame:
+    """Five labelled rows per record from its rolling ``NAMED_AGGS``.
+
+    ``holder`` is the name of the key's first row for sum, max and min, and that
+    of the row holding the extreme for maxBy and minBy; only these two have a ``held_seq``.
+    """
+    def row(agg: str, score: str, holder: str, held_seq: Column) -> Column:
+        return F.struct(
+            F.lit(agg).alias("agg"), F.col(holder).alias("holder"), F.col(score).cast("bigint").alias("value"),
+            held_seq.alias("held_seq"),
+        )
+
+    none = F.lit(None).cast("bigint")
+    rows = [row(agg, agg, "first.name", none) for agg in ("sum", "max", "min")]
+    rows += [row(agg, f"{agg}.v", f"{agg}.name", F.col(f"{agg}.seq")) for agg in ("maxBy", "minBy")]
+    return rolled.select(*keep, F.inline(F.array(*rows)))
 
 
 def rolling_aggregates_by_length(
@@ -151,27 +177,12 @@ def rolling_aggregates_by_length(
     unpivoted to (agg, seq, key, name, score) and written to one folder per
     agg label.
     """
-    named = _named(spark, tables_dir)
-    r = running(
-        named, key=["key"], order=["seq"], rows_per_range=rows_per_range,
-        aggs={
-            "first": First("seq", name="name"),
-            "sum": Sum("score"),
-            "max": Max("score"),
-            "min": Min("score"),
-            "maxBy": ArgMax("score", "seq", name="name"),
-            "minBy": ArgMin("score", "seq", name="name"),
-        },
+    rolled = running(
+        _named(spark, tables_dir), key=["key"], order=["seq"], rows_per_range=rows_per_range, aggs=NAMED_AGGS
     )
-    first_name = F.col("first.name")
-    rows = F.array(
-        F.struct(F.lit("sum").alias("agg"), first_name.alias("name"), F.col("sum").alias("score")),
-        F.struct(F.lit("max").alias("agg"), first_name.alias("name"), F.col("max").cast("bigint").alias("score")),
-        F.struct(F.lit("min").alias("agg"), first_name.alias("name"), F.col("min").cast("bigint").alias("score")),
-        F.struct(F.lit("maxBy").alias("agg"), F.col("maxBy.name").alias("name"), F.col("maxBy.v").cast("bigint").alias("score")),
-        F.struct(F.lit("minBy").alias("agg"), F.col("minBy.name").alias("name"), F.col("minBy.v").cast("bigint").alias("score")),
+    out = labelled(rolled, "seq", "key").select(
+        "agg", "seq", "key", F.col("holder").alias("name"), F.col("value").alias("score")
     )
-    out = r.select("seq", "key", F.inline(rows)).select("agg", "seq", "key", "name", "score")
     target = out_dir or work_dir(spark, "rolling_aggregates_by_length")
     return write_labelled(out, "agg", target).select("agg", "seq", "key", "name", "score")
 

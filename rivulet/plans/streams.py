@@ -13,19 +13,24 @@ has the Kafka subscription, whose records have the same columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.cipher import check_password, decrypt_col
-from rivulet.functions.text import upper_case, decode_utf8, split_tokens, utf16_length
+from rivulet.functions.text import decode_utf8, upper_case, utc_date, utf16_length
 from rivulet.operators.records import deplete, parse_pairs, user_text
+from rivulet.operators.rolling import Concat, Sum, continued, in_ranges
+from rivulet.operators.sharding import with_shard
+from rivulet.operators.words import counted_on, tuple_text, word_count
 from rivulet.plans.cipher import PASSWORD, tag_shard
 from rivulet.plans.records import STOCK_DELIMITER
-from rivulet.operators.sharding import with_shard
+from rivulet.plans.scores import NAMED_AGGS, labelled
 from rivulet.sources.sinks import write_lines
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming import keyed
+from rivulet.streaming.latest import LatestTable
 from rivulet.streaming.runner import (
     finish, idempotent_batch_writer, read_sink, start_foreach_batch, start_to_files,
     stream_locations,
@@ -111,6 +116,17 @@ def stream_print_labelled(
     return _to_table_and_text(spark, "stream_print_labelled", labelled, "line", out_dir, checkpoint)
 
 
+def stream_batch_print_format(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Score records as ``(name,score)`` tuple text, appended as text lines as they arrive."""
+    lines = read_table_stream(spark, tables_dir, "score_records", max_files_per_trigger).select(
+        "seq", tuple_text("name", "score").alias("line")
+    )
+    return _to_table_and_text(spark, "stream_batch_print_format", lines, "line", out_dir, checkpoint)
+
+
 def stream_user_records(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
 ) -> DataFrame:
@@ -218,18 +234,89 @@ def stream_topic_user_records(
     return accepted.select("partition", "offset", "name", "age", "text")
 
 
+def stream_topic_archive(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Every message of all topics once, in one subfolder per topic and day.
+
+    A producer that retries writes a message again with the same key, value and
+    timestamp; the record with the smallest offset is kept. Copies share their
+    day, so each micro-batch is compared only with the days that occur in it.
+    """
+    stream = read_table_stream(spark, tables_dir, "topic_records", max_files_per_trigger)
+    message = ["topic", "partition", "key", "value", "timestamp"]
+    stream = stream.select(*message, "offset")
+    schema = T.StructType([
+        *stream.schema.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType()),
+    ])
+    out, cp = stream_locations(spark, "stream_topic_archive", out_dir, checkpoint)
+    to_archive = idempotent_batch_writer(out, ["topic", "day"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(*message).agg(F.min("offset").alias("offset")).withColumn("day", utc_date("timestamp"))
+        if batch_id:
+            old = read_sink(batch.sparkSession, out, schema).where(F.col("batch") < batch_id)
+            same = [new[name] == old[name] for name in ("topic", "day", "partition", "timestamp")]
+            same += [new[name].eqNullSafe(old[name]) for name in ("key", "value")]
+            new = new.join(old, same, "left_anti")
+        to_archive(new, batch_id)
+
+    finish(start_foreach_batch(stream, write, cp))
+    return read_sink(spark, out, schema).select("topic", "partition", "offset", "key", "value", "timestamp", "day")
+
+
 # ---------------------------------------------------------------------------
-# Keyed running state
+# Running aggregates
 # ---------------------------------------------------------------------------
 
+def _running(
+    spark: SparkSession, job: str, stream: DataFrame, order: str,
+    advance: Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]], schema: str,
+    out_dir: str | None, checkpoint: str | None, partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Rolling aggregates over a stream, by the same scan as over a table.
+
+    ``advance`` takes a micro-batch cut into ranges of ``order`` and the totals
+    before it, and returns its rows and the totals after it. A hot key is
+    thus spread over the ranges of each micro-batch. Totals are kept with the
+    checkpoint, for every key and for good.
+    """
+    out, cp = stream_locations(spark, job, out_dir, checkpoint)
+    totals, to_table = LatestTable(f"{cp}/totals"), idempotent_batch_writer(out, partition_by)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranged = in_ranges(batch, order, path=f"{cp}/ranges")
+        rows, after = advance(ranged, totals.before(batch.sparkSession, batch_id))
+        to_table(rows, batch_id)
+        totals.write(after, batch_id)
+
+    finish(start_foreach_batch(stream, write, cp))
+    return read_sink(spark, out, f"{schema}, batch bigint").drop("batch")
+
+
+def _score_stream(spark, tables_dir, max_files_per_trigger):
+    return read_table_stream(spark, tables_dir, "score_records", max_files_per_trigger).select("seq", "name", "score")
+
+
+def _named_stream(spark, tables_dir, max_files_per_trigger):
+    scores = _score_stream(spark, tables_dir, max_files_per_trigger)
+    return scores.filter(F.col("name").isNotNull()).withColumn("key", utf16_length("name"))
+
+
 def stream_keyed_running_sum(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running total per name, one updated total per record."""
-    s = read_table_stream(spark, tables_dir, "score_records", max_files_per_trigger).select("seq", "name", "score")
-    rows = keyed.running_sum(s, "name", "score", "seq", out="total")
-    return _to_files(spark, "stream_keyed_running_sum", rows, out_dir, checkpoint)
+    def advance(batch, earlier):
+        rows, totals = continued(batch, ["name"], ["seq"], {"total": Sum("score")}, earlier)
+        return rows.select("seq", "name", "total"), totals
+
+    return _running(
+        spark, "stream_keyed_running_sum", _score_stream(spark, tables_dir, max_files_per_trigger), "seq", advance,
+        "seq bigint, name string, total bigint", out_dir, checkpoint,
+    )
 
 
 def stream_fan_out(
@@ -240,12 +327,30 @@ def stream_fan_out(
 
     Each micro-batch is written to ``agg=<label>/batch=<id>`` folders.
     """
-    s = read_table_stream(spark, tables_dir, "score_records", max_files_per_trigger).select("seq", "name", "score")
-    rows = keyed.fan_out_aggregates(s, "name", "score", "seq")
-    out, cp = stream_locations(spark, "stream_fan_out", out_dir, checkpoint)
-    finish(start_foreach_batch(rows, idempotent_batch_writer(out, ["agg"]), cp))
-    schema = T.StructType(rows.schema.fields + [T.StructField("batch", T.LongType())])
-    return read_sink(spark, out, schema).select("agg", "seq", "name", "value", "held_seq")
+    def advance(batch, earlier):
+        rows, totals = continued(batch, ["name"], ["seq"], NAMED_AGGS, earlier)
+        return labelled(rows, "seq", "name").select("agg", "seq", "name", "value", "held_seq"), totals
+
+    return _running(
+        spark, "stream_fan_out", _score_stream(spark, tables_dir, max_files_per_trigger), "seq", advance,
+        "agg string, seq bigint, name string, value bigint, held_seq bigint", out_dir, checkpoint, ["agg"],
+    ).select("agg", "seq", "name", "value", "held_seq")
+
+
+def stream_rolling_aggregates_by_length(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Five rolling aggregates keyed by UTF-16 name length over a stream, one labelled sink each."""
+    def advance(batch, earlier):
+        rows, totals = continued(batch, ["key"], ["seq"], NAMED_AGGS, earlier)
+        rows = labelled(rows, "seq", "key")
+        return rows.select("agg", "seq", "key", F.col("holder").alias("name"), F.col("value").alias("score")), totals
+
+    return _running(
+        spark, "stream_rolling_aggregates_by_length", _named_stream(spark, tables_dir, max_files_per_trigger), "seq",
+        advance, "agg string, seq bigint, key int, name string, score bigint", out_dir, checkpoint, ["agg"],
+    ).select("agg", "seq", "key", "name", "score")
 
 
 def stream_rolling_concat_by_length(
@@ -253,19 +358,23 @@ def stream_rolling_concat_by_length(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running comma-joined names per UTF-16 name length."""
-    s = (
-        read_table_stream(spark, tables_dir, "score_records", max_files_per_trigger)
-        .filter(F.col("name").isNotNull())
-        .select("seq", "name", utf16_length("name").alias("key"))
+    def advance(batch, earlier):
+        rows, totals = continued(batch, ["key"], ["seq"], {"acc": Concat("name", "seq")}, earlier)
+        return rows.select("seq", "key", "acc"), totals
+
+    return _running(
+        spark, "stream_rolling_concat_by_length", _named_stream(spark, tables_dir, max_files_per_trigger), "seq",
+        advance, "seq bigint, key int, acc string", out_dir, checkpoint,
     )
-    rows = keyed.running_concat(s, "key", "name", "seq", out="acc")
-    return _to_files(spark, "stream_rolling_concat_by_length", rows, out_dir, checkpoint)
 
 
-def _token_stream(lines: DataFrame, keep: list[str]) -> DataFrame:
-    return lines.select(*keep, F.posexplode(split_tokens("value")).alias("pos", "word")).withColumn(
-        "pos", F.col("pos").cast("int")
-    )
+def _line_word_counts(spark, job, tables_dir, drop_empty, out_dir, checkpoint, max_files_per_trigger):
+    def advance(batch, earlier):
+        return counted_on(batch, earlier, order=["line_id"], drop_empty=drop_empty)
+
+    lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger).select("line_id", "value")
+    schema = "line_id bigint, pos int, word string, n bigint"
+    return _running(spark, job, lines, "line_id", advance, schema, out_dir, checkpoint)
 
 
 def stream_running_word_count(
@@ -273,10 +382,9 @@ def stream_running_word_count(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running count per word over a line stream, one row per token."""
-    lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger)
-    tokens = _token_stream(lines, ["line_id"])
-    rows = keyed.running_count_by_bucket(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
-    return _to_files(spark, "stream_running_word_count", rows, out_dir, checkpoint)
+    return _line_word_counts(
+        spark, "stream_running_word_count", tables_dir, False, out_dir, checkpoint, max_files_per_trigger
+    )
 
 
 def stream_running_nonempty_word_count(
@@ -284,72 +392,75 @@ def stream_running_nonempty_word_count(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running count per non-empty word over a line stream, one row per kept token."""
-    lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger)
-    tokens = _token_stream(lines, ["line_id"]).filter(F.length("word") > 0)
-    rows = keyed.running_count_by_bucket(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
-    return _to_files(spark, "stream_running_nonempty_word_count", rows, out_dir, checkpoint)
+    return _line_word_counts(
+        spark, "stream_running_nonempty_word_count", tables_dir, True, out_dir, checkpoint, max_files_per_trigger
+    )
 
 
 def stream_topic_word_count(
     spark: SparkSession, tables_dir: str, topic: str = "lines",
     out_dir: str | None = None, checkpoint: str | None = None,
 ) -> DataFrame:
-    """Running word counts over a topic's text messages, one row per token."""
-    msgs = _topic_stream(spark, tables_dir, topic).select(
+    """Running word counts over a topic's text messages, one row per token.
+
+    Partitions are read side by side: records are taken in offset order.
+    """
+    def advance(batch, earlier):
+        rows, totals = counted_on(batch, earlier, order=["offset", "partition"])
+        return rows.select("partition", "offset", "pos", "word", "n"), totals
+
+    messages = _topic_stream(spark, tables_dir, topic).select(
         "partition", "offset", decode_utf8("value").alias("value")
     ).filter(F.col("value").isNotNull())
-    tokens = _token_stream(msgs, ["partition", "offset"])
-    rows = keyed.running_count_by_bucket(
-        tokens, "word", ["partition", "offset", "pos"], ["partition", "offset", "pos", "word"]
+    return _running(
+        spark, "stream_topic_word_count", messages, "offset", advance,
+        "partition int, offset bigint, pos int, word string, n bigint", out_dir, checkpoint,
     )
-    return _to_files(spark, "stream_topic_word_count", rows, out_dir, checkpoint)
 
 
+# ---------------------------------------------------------------------------
+# Tables with one current row per key
+# ---------------------------------------------------------------------------
+
 def stream_word_count_final(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A table of total counts per word, upserted after every micro-batch.
-
-    The streaming aggregate (partial counts before the shuffle, state in the
-    state store) emits only the words a batch changed; each batch's changes
-    land in their own folder and the table is the latest count per word.
-    """
-    lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger)
-    counts = lines.select(F.explode(split_tokens("value")).alias("word")).groupBy("word").count()
-    counts = counts.select("word", F.col("count").alias("n"))
+    """A table of total counts, one row per word after every micro-batch."""
+    lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger).select("value")
     out, cp = stream_locations(spark, "stream_word_count_final", out_dir, checkpoint)
-    finish(start_foreach_batch(counts, idempotent_batch_writer(out), cp, output_mode="update"))
-    return current_counts(spark, out)
+    counts = LatestTable(out)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new, old = word_count(batch), counts.before(batch.sparkSession, batch_id)
+        if old is not None:
+            new = old.unionByName(new).groupBy("word").agg(F.sum("n").alias("n"))
+        counts.write(new, batch_id)
 
-def current_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted word table: for each word, its count from the latest batch."""
-    schema = T.StructType([
-        T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ])
-    changes = read_sink(spark, path, schema)
-    return changes.groupBy("word").agg(F.max_by("n", "batch").alias("n"))
-
+    finish(start_foreach_batch(lines, write, cp))
+    return counts.read(spark)
 
 
-def stream_rolling_aggregates_by_length(
+def stream_user_table(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Five rolling aggregates keyed by UTF-16 name length over a stream.
+    """The current record of every user: that of the latest line, whenever it arrives.
 
-    The streaming form of ``rolling_aggregates_by_length``: one read, one
-    keyed state, each agg label written to its own ``agg=<label>`` sink.
+    Below ``out_dir``, ``users`` has one row per name after every micro-batch and
+    ``rejects`` the lines that are no user records.
     """
-    s = (
-        read_table_stream(spark, tables_dir, "score_records", max_files_per_trigger)
-        .filter(F.col("name").isNotNull())
-        .select("seq", "name", "score", utf16_length("name").alias("key"))
-    )
-    rows = keyed.labelled_aggregates(s, "key", "score", "seq", "name")
-    out, cp = stream_locations(spark, "stream_rolling_aggregates_by_length", out_dir, checkpoint)
-    finish(start_foreach_batch(rows, idempotent_batch_writer(out, ["agg"]), cp))
-    schema = T.StructType(rows.schema.fields + [T.StructField("batch", T.LongType())])
-    return read_sink(spark, out, schema).select("agg", "seq", "key", "name", "score")
+    parsed = parse_pairs(read_table_stream(spark, tables_dir, "user_lines", max_files_per_trigger))
+    out, cp = stream_locations(spark, "stream_user_table", out_dir, checkpoint)
+    users, to_rejects = LatestTable(f"{out}/users"), idempotent_batch_writer(f"{out}/rejects")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        to_rejects(batch.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"), batch_id)
+        rows = batch.where(F.col("reason").isNull()).select("name", "age", "line_id")
+        old = users.before(batch.sparkSession, batch_id)
+        latest = F.max(F.struct("line_id", "age")).alias("latest")
+        rows = (rows if old is None else old.unionByName(rows)).groupBy("name").agg(latest)
+        users.write(rows.select("name", "latest.age", "latest.line_id"), batch_id)
+
+    finish(start_foreach_batch(parsed, write, cp))
+    return users.read(spark)

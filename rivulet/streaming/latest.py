@@ -1,0 +1,35 @@
+"""A table that every micro-batch replaces: running totals, or one current row per key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class LatestTable:
+    """The state after the last micro-batch, kept in two folders used in turn.
+
+    A batch reads what the one before it left and writes the other folder. One
+    that is run again after a failure therefore starts from the same rows and
+    counts nothing twice, and disk use does not grow with the number of batches.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/turn={batch_id % 2}"
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows that the previous batch left; None for the first batch."""
+        return spark.read.parquet(self._folder(batch_id - 1)).drop("batch") if batch_id else None
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the table after batch ``batch_id``."""
+        rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The newest rows."""
+        table = spark.read.parquet(self.path)
+        newest = table.agg(F.max("batch")).first()[0]
+        return table.where(F.col("batch") == F.lit(newest)).drop("batch", "turn")

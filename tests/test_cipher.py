@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.cipher import (
     b64decode_strict, check_password, decrypt_batch, decrypt_col, encrypt_batch, encrypt_col,
+    recode_col,
 )
 
 # Test vectors made with a throwaway password, not a real secret.
@@ -76,3 +77,25 @@ def test_shard_write_balance_adds_up(spark, tiny, scratch):
     lines = {r.shard: r["lines"] for r in cipher.shard_counts(spark, tiny, shards=3).collect()}
     assert {k: r.n_lines for k, r in found.items()} == lines
     assert all(r.file_bytes > 0 for r in found.values() if r.n_lines)
+
+
+def test_password_rotation_keeps_bytes_and_failures(spark):
+    raw = b"caf\xe9 \xff"  # made up: no valid UTF-8
+    old, new = "fixture1", "fixture2"
+    values = [*encrypt_batch(["spark", raw, ""], check_password(old)), "no cipher", "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").coalesce(1)
+    rows = df.select("i", recode_col("v", old, new).alias("r")).select("i", "r.*").orderBy("i").collect()
+    assert [r.ok for r in rows] == [True, True, True, False, False, False]
+    assert [r.cipher for r in rows[:3]] == encrypt_batch(["spark", raw, ""], check_password(new))
+    assert [r.cipher for r in rows[3:]] == values[3:]
+
+
+def test_rotated_files_decrypt_under_the_new_password(spark, tiny, scratch):
+    from rivulet.plans import cipher
+
+    rows = cipher.rotate_cipher_password(spark, tiny, scratch)
+    plain = rows.where("ok").select("file_path", "line_no", decrypt_col("cipher", cipher.NEXT_PASSWORD)["plain"])
+    before = cipher.decrypt_column(spark, tiny).where("ok").select("file_path", "line_no", "plain")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, before.collect()))
+    files = spark.read.text(f"{scratch}/files")
+    assert files.count() == rows.count()

@@ -3,7 +3,10 @@ import time
 
 import pyarrow.parquet as pq
 
-from rivulet.plans import scores, streams, text
+from rivulet.operators.rolling import Sum, continued
+from rivulet.plans import records, scores, streams, text
+from rivulet.sources.tables import read_table
+from rivulet.streaming.latest import LatestTable
 
 
 def _stage_in_order(src_dir, dst_dir, table, order, chunks):
@@ -105,3 +108,58 @@ def test_upper_stream_also_writes_text(spark, tiny, scratch):
     found = streams.stream_upper_lines(spark, tiny, f"{scratch}/out", f"{scratch}/cp")
     lines = spark.read.option("lineSep", "\n").text(f"{scratch}/out/text").select("value")
     assert sorted(r.value for r in lines.collect()) == sorted(r.value for r in found.collect())
+
+
+def test_archive_keeps_one_copy_of_each_message_across_restart(spark, tiny, scratch):
+    tables = os.path.join(scratch, "tables")
+    paths = _stage_in_order(tiny, tables, "topic_records", [("offset", "ascending")], 5)
+    now = time.time() - 1000
+    _release(paths[:2], now)
+    args = dict(out_dir=f"{scratch}/out", checkpoint=f"{scratch}/cp", max_files_per_trigger=1)
+    streams.stream_topic_archive(spark, tables, **args)
+    _release(paths[2:], now + 10)
+    found = streams.stream_topic_archive(spark, tables, **args).collect()
+    first = {}
+    for r in read_table(spark, tiny, "topic_records").collect():
+        key = (r.topic, r.partition, r.key, r.value, r.timestamp)
+        first[key] = min(r.offset, first.get(key, r.offset))
+    got = {(r.topic, r.partition, r.key, r.value, r.timestamp): r.offset for r in found}
+    assert got == first and len(found) == len(first)
+    assert all(r.day == r.timestamp.date() for r in found)
+    assert sum(r.copies - 1 for r in records.topic_duplicate_values(spark, tiny).collect()) == (
+        read_table(spark, tiny, "topic_records").count() - len(found))
+
+
+def test_user_table_has_the_latest_line_in_any_order_of_arrival(spark, tiny, scratch):
+    tables = os.path.join(scratch, "tables")
+    paths = _stage_in_order(tiny, tables, "user_lines", [("line_id", "descending")], 3)
+    now = time.time() - 1000
+    _release(paths[:1], now)
+    args = dict(out_dir=f"{scratch}/out", checkpoint=f"{scratch}/cp", max_files_per_trigger=1)
+    streams.stream_user_table(spark, tables, **args)
+    _release(paths[1:], now + 10)
+    found = streams.stream_user_table(spark, tables, **args).collect()
+    latest = {}
+    for r in sorted(records.parse_user_records(spark, tiny).collect(), key=lambda r: r.line_id):
+        latest[r.name] = (r.age, r.line_id)
+    assert {r.name: (r.age, r.line_id) for r in found} == latest and len(found) == len(latest)
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").select("line_id", "value", "reason")
+    assert _rows(rejects) == _rows(records.parse_user_rejects(spark, tiny))
+
+
+def test_a_repeated_batch_starts_from_the_same_totals(spark, scratch):
+    totals = LatestTable(f"{scratch}/totals")
+
+    def run(batch_id, rows):
+        batch = spark.createDataFrame(rows, "seq long, name string, score int")
+        found, after = continued(
+            batch, ["name"], ["seq"], {"total": Sum("score")}, totals.before(spark, batch_id), rows_per_range=1)
+        got = {r.seq: r.total for r in found.collect()}
+        totals.write(after, batch_id)
+        return got
+
+    assert run(0, [(1, "a", 5), (2, None, 1), (3, "a", 2)]) == {1: 5, 2: 1, 3: 7}
+    for _ in range(2):
+        assert run(1, [(4, None, 10), (5, "b", None)]) == {4: 11, 5: None}
+    assert run(2, [(6, "a", 1), (7, "b", 3), (8, None, 1)]) == {6: 8, 7: 3, 8: 12}
+    assert totals.read(spark).count() == 3
