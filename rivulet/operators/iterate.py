@@ -1,9 +1,9 @@
 """Feedback iteration over records: apply a step while a condition holds.
 
 Each round is one ``select``/``filter`` over the rows still in the loop;
-rows that leave it are set aside. Lineage is cut every ``checkpoint_every``
-rounds with a reliable checkpoint in the shared checkpoint folder, so long
-loops neither grow the plan without bound nor depend on executor-local data.
+rows that leave it are set aside. Every ``checkpoint_every`` rounds the rows are
+written to the shared checkpoint folder and read back, so long loops neither
+grow the plan without bound nor depend on executor-local data.
 
 For a constant decrement the number of rounds is known in closed form; see
 ``rivulet.operators.records.deplete``, which the stock job uses.

@@ -7,8 +7,8 @@ the sink read back as a table. Run again with the same ``out_dir`` and
 input: nothing is lost or written twice. ``max_files_per_trigger`` bounds
 the micro-batches.
 
-Table sources stand in for message topics here; ``rivulet.sources.sinks``
-has the Kafka subscription, whose records have the same columns.
+Topic jobs read the table ``topic_records`` unless they are given ``records``,
+any stream with its columns, such as a subscription by ``rivulet.sources.sinks.subscribe``.
 """
 
 from __future__ import annotations
@@ -188,16 +188,18 @@ def stream_sharded_encrypted_scan(
 # Topic streams
 # ---------------------------------------------------------------------------
 
-def _topic_stream(spark, tables_dir, topic=None):
-    s = read_table_stream(spark, tables_dir, "topic_records")
+def _topic_stream(spark, tables_dir, records, topic=None):
+    """The given stream of topic records, by default that of the table ``topic_records``."""
+    s = read_table_stream(spark, tables_dir, "topic_records") if records is None else records
     return s if topic is None else s.filter(F.col("topic") == topic)
 
 
 def topic_read(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """All topic records with key and value decoded as UTF-8 text."""
-    rows = _topic_stream(spark, tables_dir).select(
+    rows = _topic_stream(spark, tables_dir, records).select(
         "topic", "partition", "offset", decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"), "timestamp",
     )
@@ -207,9 +209,10 @@ def topic_read(
 def topic_upper_stream(
     spark: SparkSession, tables_dir: str, topic: str = "feed",
     out_dir: str | None = None, checkpoint: str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Message bodies of one topic, decoded and upper-cased as they arrive."""
-    rows = _topic_stream(spark, tables_dir, topic).select(
+    rows = _topic_stream(spark, tables_dir, records, topic).select(
         "partition", "offset", upper_case(decode_utf8("value")).alias("value")
     )
     return _to_files(spark, "topic_upper_stream", rows, out_dir, checkpoint)
@@ -218,9 +221,10 @@ def topic_upper_stream(
 def stream_topic_user_records(
     spark: SparkSession, tables_dir: str, topic: str = "users",
     out_dir: str | None = None, checkpoint: str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """``name-age`` messages as user records with text; rejects set aside."""
-    msgs = _topic_stream(spark, tables_dir, topic).select(
+    msgs = _topic_stream(spark, tables_dir, records, topic).select(
         "partition", "offset", decode_utf8("value").alias("message")
     )
     parsed = parse_pairs(msgs, "message")
@@ -237,6 +241,7 @@ def stream_topic_user_records(
 def stream_topic_archive(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Every message of all topics once, in one subfolder per topic and day.
 
@@ -244,9 +249,10 @@ def stream_topic_archive(
     timestamp; the record with the smallest offset is kept. Copies share their
     day, so each micro-batch is compared only with the days that occur in it.
     """
-    stream = read_table_stream(spark, tables_dir, "topic_records", max_files_per_trigger)
+    if records is None:
+        records = read_table_stream(spark, tables_dir, "topic_records", max_files_per_trigger)
     message = ["topic", "partition", "key", "value", "timestamp"]
-    stream = stream.select(*message, "offset")
+    stream = records.select(*message, "offset")
     schema = T.StructType([
         *stream.schema.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType()),
     ])
@@ -400,6 +406,7 @@ def stream_running_nonempty_word_count(
 def stream_topic_word_count(
     spark: SparkSession, tables_dir: str, topic: str = "lines",
     out_dir: str | None = None, checkpoint: str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Running word counts over a topic's text messages, one row per token.
 
@@ -409,7 +416,7 @@ def stream_topic_word_count(
         rows, totals = counted_on(batch, earlier, order=["offset", "partition"])
         return rows.select("partition", "offset", "pos", "word", "n"), totals
 
-    messages = _topic_stream(spark, tables_dir, topic).select(
+    messages = _topic_stream(spark, tables_dir, records, topic).select(
         "partition", "offset", decode_utf8("value").alias("value")
     ).filter(F.col("value").isNotNull())
     return _running(

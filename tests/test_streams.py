@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from rivulet.operators.rolling import Sum, continued
 from rivulet.plans import records, scores, streams, text
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.streaming.latest import LatestTable
 
 
@@ -163,3 +163,9 @@ def test_a_repeated_batch_starts_from_the_same_totals(spark, scratch):
         assert run(1, [(4, None, 10), (5, "b", None)]) == {4: 11, 5: None}
     assert run(2, [(6, "a", 1), (7, "b", 3), (8, None, 1)]) == {6: 8, 7: 3, 8: 12}
     assert totals.read(spark).count() == 3
+
+
+def test_topic_jobs_take_any_stream_of_records(spark, tiny):
+    feed = read_table_stream(spark, tiny, "topic_records").where("offset % 2 = 0")
+    found = streams.topic_read(spark, tiny, records=feed)
+    assert found.count() == read_table(spark, tiny, "topic_records").where("offset % 2 = 0").count() > 0
