@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import saved
+from rivulet.llm.tables import saved, unused_name
 
 BLOCK_CHARACTERS = 4096
 
@@ -28,11 +28,12 @@ def _ordinal() -> Column:
     """An integer of its own for each place in each document.
 
     Ids fill the digits from the nineteenth up. The text's check digits keep
-    rows apart that repeat an id with another text; a place has six digits.
+    rows apart that repeat an id, or have none, with another text; a place has
+    six digits.
     """
     check = F.pmod(F.xxhash64("sha256"), F.lit(10**12))
     return (
-        F.col("id").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+        F.coalesce("id", F.lit(-(2**63))).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
         + (check * F.lit(10**6) + F.col("place")).cast("decimal(19,0)")
     ).cast("decimal(38,0)")
 
@@ -72,7 +73,8 @@ def exact_duplicates(
     group), ``group_size``, ``kept`` (whether the row stays) and
     ``text_sha256`` of the normalised text. Null counts as empty, and empty texts
     are equal. Ids are integers. Of rows that repeat both id and text one stays;
-    rows that repeat an id with another text are apart. Other columns are ignored.
+    rows that repeat an id with another text are apart. Rows without an id stay
+    only if no equal text has one; ``keep_id`` is then null. Other columns are ignored.
     """
     text = normalized(text_column)
     blocks = F.regexp_extract_all("content", F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
@@ -106,7 +108,7 @@ def exact_duplicates(
             F.col("id").alias(id_column),
             "keep_id",
             "group_size",
-            ((F.col("id") == F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
+            (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"),
             F.col("sha256").alias("text_sha256"),
         )
     )
@@ -116,16 +118,19 @@ def without_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_
     """The documents with one row of each group of equal texts, all columns kept.
 
     Texts are not shuffled again: the ids that go are joined away. Ids that occur
-    in several rows are settled by id and text.
+    in several rows are settled by id and text; so are rows without an id.
     """
     found = saved(exact_duplicates(documents, id_column=id_column, text_column=text_column), "duplicates")
     ids = found.groupBy(id_column).agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
     gone = saved(ids.where("rows > 1 or not kept").select(id_column), "dropped_ids")
-    once = documents.join(gone, id_column, "left_anti")
+    several = ids.where("rows > 1")
+    once = documents.join(gone, documents[id_column].eqNullSafe(gone[id_column]), "left_anti")
+    digest = unused_name(documents, "text_sha256")
     often = (
-        documents.join(ids.where("rows > 1").select(id_column), id_column, "left_semi")
-        .withColumn("text_sha256", F.sha2(normalized(text_column), 256))
-        .dropDuplicates([id_column, "text_sha256"])
-        .join(found.where("kept").select(id_column, "text_sha256"), [id_column, "text_sha256"], "left_semi")
+        documents.join(several, documents[id_column].eqNullSafe(several[id_column]), "left_semi")
+        .withColumn(digest, F.sha2(normalized(text_column), 256))
+        .dropDuplicates([id_column, digest])
     )
-    return once.unionByName(often.select(*documents.columns))
+    kept = found.where("kept")
+    same = often[id_column].eqNullSafe(kept[id_column]) & (often[digest] == kept["text_sha256"])
+    return once.unionByName(often.join(kept, same, "left_semi").drop(digest))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import saved
+from rivulet.llm.tables import saved, unused_name
 
 #: Ranges of the random order that are summed on their own before documents are
 #: placed, so that one source's documents need not be counted in one task.
@@ -147,12 +147,13 @@ def mixed_documents(
     placed = _placed(documents, size, seed=seed, id_column=id_column, source_column=source_column, **settings)
     extra = F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), F.struct("draw", id_column))
     ends = placed.groupBy("source").agg(F.first("repeats").alias("repeats"), F.max(extra).alias("end"))
-    ends = saved(ends.select(F.struct("source", "repeats", "end").alias("mix_end")), "mix_ends")
+    mix_end, copy = unused_name(documents, "mix_end"), unused_name(documents, "mix_copy")
+    ends = saved(ends.select(F.struct("source", "repeats", "end").alias(mix_end)), "mix_ends")
     place = F.struct(_draw(id_column, seed).alias("draw"), F.col(id_column))
-    joined = documents.join(ends, F.col(source_column).eqNullSafe(F.col("mix_end.source")))
-    copies = F.col("mix_end.repeats") + F.coalesce((place <= F.col("mix_end.end")).cast("int"), F.lit(0))
+    joined = documents.join(ends, F.col(source_column).eqNullSafe(ends[mix_end]["source"]))
+    copies = F.col(mix_end)["repeats"] + F.coalesce((place <= F.col(mix_end)["end"]).cast("int"), F.lit(0))
     return (
         joined.where(copies > 0)
-        .select(*[documents[name] for name in documents.columns], F.explode(F.array_repeat(F.lit(0), copies)).alias("mix_copy"))
-        .drop("mix_copy")
+        .select(*[documents[name] for name in documents.columns], F.explode(F.array_repeat(F.lit(0), copies)).alias(copy))
+        .drop(copy)
     )

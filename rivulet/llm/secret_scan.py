@@ -2,8 +2,8 @@
 
 Three kinds are found by their shape: assignments to secret-like names, access
 key ids and long hex strings. Long Base64 and hex strings are also decoded; they
-are reported as keys only if what they hold parses as a key encoding whose
-nested lengths add up, and as signed tokens only if the header is one.
+are reported as keys only if what they hold parses as a private key's encoding
+whose nested lengths add up, and as signed tokens only if the header is one.
 """
 
 from __future__ import annotations
@@ -31,13 +31,18 @@ _ASSIGN = re.compile(
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}(?:\r?\n[A-Za-z0-9+/]{16,})*={0,2}" % SHORTEST_KEY)
+# Group 1 leaves out a short last line: it may be the end of a key or an ordinary word.
+_ENCODED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{%d,}(?:\r?\n[A-Za-z0-9+/]{16,})*)(?:\r?\n[A-Za-z0-9+/]{1,15})?={0,2}" % SHORTEST_KEY
+)
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
 # ASN.1 tags that keys are made of: integer, bit string, octet string, null,
 # object identifier, sequence and the explicit context tags 0 to 3.
 _TAGS = {0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1, 0xA2, 0xA3}
 
+_SSH_OPENING = b"openssh-key-v1\0"
+
 
 def _decoded(text: str) -> bytes | None:
     """Base64 in either alphabet, with or without padding."""
@@ -68,26 +73,32 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def _is_asn1_key(data: bytes) -> bool:
-    """One sequence of at least two elements, with an integer or an algorithm first."""
+    """One sequence that opens with a version number, or holds an algorithm and an encrypted key.
+
+    Public keys and certificates open otherwise.
+    """
     outer = _elements(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
         return False
     inner = _elements(outer[0][1])
-    if not inner or len(inner) < 2 or inner[0][0] not in (0x02, 0x30):
+    if not inner or len(inner) < 2:
         return False
-    return all(_elements(body) is not None for tag, body in inner if tag == 0x30)
+    versioned = inner[0][0] == 0x02 and len(inner[0][1]) == 1
+    encrypted = [tag for tag, _ in inner] == [0x30, 0x04]
+    return (versioned or encrypted) and all(_elements(body) is not None for tag, body in inner if tag == 0x30)
 
 
 def _is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key, or fields with their lengths that fill the data, a key type first."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    fields, at = [], 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4])
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) > 1 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    """An OpenSSH private key: three fields, the number of keys, and fields that fill the rest."""
+    if not data.startswith(_SSH_OPENING):
+        return False
+    at, fields = len(_SSH_OPENING), 0
+    while at < len(data):
+        at += 4 + int.from_bytes(data[at : at + 4])
+        fields += 1
+        if fields == 3:
+            at += 4
+    return at == len(data) and fields > 4
 
 
 def _is_key(data: bytes | None) -> bool:
@@ -117,8 +128,10 @@ def find_secrets(text: str) -> Iterator[tuple[int, str, int]]:
         if len(match[0]) % 2 == 0 and _is_key(bytes.fromhex(match[0])):
             yield match.start(), "key", match.end()
     for match in _ENCODED.finditer(text):
-        if _is_key(_decoded(match[0])):
-            yield match.start(), "key", match.end()
+        for group in (0, 1):
+            if _is_key(_decoded(match[group])):
+                yield match.start(), "key", match.end(group)
+                break
     if "eyJ" in text:
         for match in _SIGNED.finditer(text):
             if _is_signed_header(match[1]):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rivulet.llm.components import connected_components
-from rivulet.llm.tables import saved
+from rivulet.llm.tables import saved, unused_name
 from rivulet.llm.texts import struct, text_function
 
 SEED = 42
@@ -94,10 +94,12 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
-    Returns one row per input row with the id column, ``bits`` and
-    ``component_id``, the smallest id in its group. Null and empty texts have
+    Returns one row per input row with the id column, ``bits``, ``component_id``,
+    the smallest id in its group, and ``component``, one of the group's
+    fingerprints, which names the group even where rows have no id. Null and empty texts have
     fingerprint 0 and group like any other. Rows that repeat an id are compared
-    one by one and may land in different groups. Other columns are ignored.
+    one by one and may land in different groups. ``component_id`` is null only
+    if no row of the group has an id. Other columns are ignored.
     """
     if not 1 <= max_bits <= 3:
         raise ValueError("max_bits must be 1, 2 or 3: with more free bytes the lists have no useful bound")
@@ -113,20 +115,35 @@ def near_duplicates(
         "bits", "first_id", F.coalesce("component", "bits").alias("component")
     )
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = linked.join(lowest, "component").select("bits", "component_id")
-    return rows.join(found, "bits").select(F.col("id").alias(id_column), "bits", "component_id")
+    found = linked.join(lowest, "component").select("bits", "component_id", "component")
+    return rows.join(found, "bits").select(F.col("id").alias(id_column), "bits", "component_id", "component")
 
 
 def without_near_duplicates(
     documents: DataFrame, *, shingle_words: int, max_bits: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents with the smallest id of each near-duplicate group, all columns kept.
+    """The documents with one row of each near-duplicate group, that with the smallest id, all columns kept.
 
-    Rows that repeat an id stay or go together; they stay if one of them leads its group.
+    Texts are not shuffled: the ids that go are joined away. Ids that occur in
+    several rows are settled by id and fingerprint; so are rows without an id,
+    which stay only if no row of their group has one.
     """
-    found = near_duplicates(
-        documents, shingle_words=shingle_words, max_bits=max_bits, id_column=id_column, text_column=text_column
+    found = saved(
+        near_duplicates(
+            documents, shingle_words=shingle_words, max_bits=max_bits, id_column=id_column, text_column=text_column
+        ),
+        "near_duplicates",
+    )
+    leads = F.col(id_column).eqNullSafe(F.col("component_id"))
+    ids = found.groupBy(id_column).agg(F.count("*").alias("rows"), F.max(leads).alias("leads"))
+    gone = saved(ids.where("rows > 1 or not leads").select(id_column), "dropped_ids")
+    once = documents.join(gone, documents[id_column].eqNullSafe(gone[id_column]), "left_anti")
+
+    several = ids.where("rows > 1")
+    bits = unused_name(documents, "bits")
+    often = documents.join(several, documents[id_column].eqNullSafe(several[id_column]), "left_semi").withColumn(
+        bits, fingerprints(text_column, shingle_words)["bits"]
     )
-    leads = found.groupBy(id_column).agg(F.max(F.col(id_column) == F.col("component_id")).alias("leads"))
-    gone = saved(leads.where("not leads").select(id_column), "dropped_ids")
-    return documents.join(gone, id_column, "left_anti")
+    kept = found.where(leads).groupBy(id_column, "component").agg(F.min("bits").alias("bits"))
+    same = often[id_column].eqNullSafe(kept[id_column]) & (often[bits] == kept["bits"])
+    return once.unionByName(often.join(kept, same, "left_semi").dropDuplicates([id_column, bits]).drop(bits))

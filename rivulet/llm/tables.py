@@ -1,4 +1,4 @@
-"""Intermediate results as tables in the cluster's shared folder."""
+"""Intermediate results as tables in the cluster's shared folder, and names for added columns."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

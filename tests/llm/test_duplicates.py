@@ -117,6 +117,30 @@ def test_targets_and_reruns(spark):
     assert all(abs(words[source] - target[source]) <= 8 for source in sizes)
 
 
+def test_rows_without_an_id(spark):
+    """Whole rows stay as they are, also in columns named like the operators' own."""
+    schema = "doc_id bigint, text string, source string, text_sha256 string, mix_end string, mix_copy string"
+    texts = [(None, "a b"), (None, "a  b"), (None, "other"), (1, "third"), (None, "third"), (2, None), (None, "")]
+    docs = spark.createDataFrame([(i, text, None, f"x{n}", f"y{n}", f"z{n}") for n, (i, text) in enumerate(texts)], schema)
+
+    found = exact_dedup.exact_duplicates(docs).collect()
+    assert sorted((x.group_size, x.keep_id or 0, x.kept) for x in found) == [
+        (1, 0, True), (2, 0, False), (2, 0, True), (2, 1, False), (2, 1, True), (2, 2, False), (2, 2, True)]
+    kept = exact_dedup.without_duplicates(docs)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert sorted((x.doc_id or 0, " ".join((x.text or "").split())) for x in rows) == [(0, "a b"), (0, "other"), (1, "third"), (2, "")]
+    assert set(rows) <= set(docs.collect())
+
+    near = simhash.without_near_duplicates(docs, shingle_words=3, max_bits=2).collect()
+    assert sorted((x.doc_id or 0, " ".join((x.text or "").split())) for x in near) == [(0, "a b"), (0, "other"), (1, "third"), (2, "")]
+    assert set(near) <= set(docs.collect())
+
+    mixed = mixing.mixed_documents(docs, word_count("text"), weights=(1.0,), share=2.0, max_epochs=2.0)
+    assert mixed.columns == docs.columns
+    assert sorted(map(str, mixed.collect())) == sorted(2 * [str(x) for x in docs.collect()])
+
+
 def test_no_documents(spark):
     docs = frame(spark, [(0, "a")]).limit(0)
     assert exact_dedup.exact_duplicates(docs).collect() == []
