@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import bpe, exact_dedup, mixing, quality_rules, simhash
 from rivulet.llm.queries import MIX, word_count
-from rivulet.llm.tables import saved
+from rivulet.llm.tables import saved, unused_name
 from rivulet.llm.texts import bound_batches
 
 
@@ -21,9 +21,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents that fixed or learned quality rules reject."""
     bound_batches(spark)
     rules = quality_rules.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    counts = F.col("text_counts")
+    name = unused_name(docs, "text_counts")
+    counts = F.col(name)
     rejected = quality_rules.base_failed(counts) | quality_rules.verdict(counts, rules).isNotNull()
-    return docs.withColumn("text_counts", quality_rules.text_counts("text")).where(~rejected).drop("text_counts")
+    return docs.withColumn(name, quality_rules.text_counts("text")).where(~rejected).drop(name)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
