@@ -122,8 +122,8 @@ def without_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_
     """
     found = saved(exact_duplicates(documents, id_column=id_column, text_column=text_column), "duplicates")
     ids = found.groupBy(id_column).agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
-    gone = saved(ids.where("rows > 1 or not kept").select(id_column), "dropped_ids")
-    several = ids.where("rows > 1")
+    gone = saved(ids.where("rows > 1 or not kept").select(id_column, "rows"), "dropped_ids")
+    several = saved(gone.where("rows > 1"), "repeated_ids")
     once = documents.join(gone, documents[id_column].eqNullSafe(gone[id_column]), "left_anti")
     digest = unused_name(documents, "text_sha256")
     often = (
@@ -132,5 +132,6 @@ def without_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text_
         .dropDuplicates([id_column, digest])
     )
     kept = found.where("kept")
-    same = often[id_column].eqNullSafe(kept[id_column]) & (often[digest] == kept["text_sha256"])
+    # A plain = would add a filter for null that reads every text before the join above.
+    same = often[id_column].eqNullSafe(kept[id_column]) & often[digest].eqNullSafe(kept["text_sha256"])
     return once.unionByName(often.join(kept, same, "left_semi").drop(digest))

@@ -136,14 +136,15 @@ def without_near_duplicates(
     )
     leads = F.col(id_column).eqNullSafe(F.col("component_id"))
     ids = found.groupBy(id_column).agg(F.count("*").alias("rows"), F.max(leads).alias("leads"))
-    gone = saved(ids.where("rows > 1 or not leads").select(id_column), "dropped_ids")
+    gone = saved(ids.where("rows > 1 or not leads").select(id_column, "rows"), "dropped_ids")
     once = documents.join(gone, documents[id_column].eqNullSafe(gone[id_column]), "left_anti")
 
-    several = ids.where("rows > 1")
+    several = saved(gone.where("rows > 1"), "repeated_ids")
     bits = unused_name(documents, "bits")
     often = documents.join(several, documents[id_column].eqNullSafe(several[id_column]), "left_semi").withColumn(
         bits, fingerprints(text_column, shingle_words)["bits"]
     )
     kept = found.where(leads).groupBy(id_column, "component").agg(F.min("bits").alias("bits"))
-    same = often[id_column].eqNullSafe(kept[id_column]) & (often[bits] == kept["bits"])
+    # A plain = would add a filter for null that reads every text before the join above.
+    same = often[id_column].eqNullSafe(kept[id_column]) & often[bits].eqNullSafe(kept["bits"])
     return once.unionByName(often.join(kept, same, "left_semi").dropDuplicates([id_column, bits]).drop(bits))
