@@ -12,7 +12,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -31,10 +33,17 @@ _ASSIGN = re.compile(
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+_HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}")
+# Line breaks may be escaped, as in JSON and settings files, and followed by indentation. So may slashes.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*"
+_LINE_BREAK = re.compile(_BREAK)
 # Group 1 leaves out a short last line: it may be the end of a key or an ordinary word.
 _ENCODED = re.compile(
-    r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{%d,}(?:\r?\n[A-Za-z0-9+/]{16,})*)(?:\r?\n[A-Za-z0-9+/]{1,15})?={0,2}" % SHORTEST_KEY
+    r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))(?=[A-Za-z0-9+/_-]{8})"
+    r"((?:[A-Za-z0-9+/_-]|\\+/){%d,}+(?:%s(?:[A-Za-z0-9+/]|\\+/){16,}+)*+)(?:%s(?:[A-Za-z0-9+/]|\\+/){1,15})?={0,2}"
+    % (SHORTEST_KEY, _BREAK, _BREAK)
 )
+_LAYOUT = re.compile(r"\\+[nrt]|[\\\s]+")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
 # ASN.1 tags that keys are made of: integer, bit string, octet string, null,
@@ -46,7 +55,7 @@ _SSH_OPENING = b"openssh-key-v1\0"
 
 def _decoded(text: str) -> bytes | None:
     """Base64 in either alphabet, with or without padding."""
-    text = "".join(text.split()).rstrip("=").translate(str.maketrans("-_", "+/"))
+    text = _LAYOUT.sub("", text).rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
@@ -105,6 +114,62 @@ def _is_key(data: bytes | None) -> bool:
     return data is not None and (_is_asn1_key(data) or _is_ssh_key(data))
 
 
+def _is_hex_key(text: str) -> bool:
+    return len(text) % 2 == 0 and _is_key(bytes.fromhex(text))
+
+
+def _claimed_size(data: bytes) -> int | None:
+    """The number of bytes that a key has by the lengths at its opening, if ``data`` may open one."""
+    if data[:1] == b"\x30" and len(data) > 5:
+        digits = data[1] & 0x7F if data[1] >= 0x80 else 0
+        return 2 + digits + (int.from_bytes(data[2 : 2 + digits]) if digits else data[1]) if digits <= 4 else None
+    if not data.startswith(_SSH_OPENING):
+        return None
+    at, left = len(_SSH_OPENING), 3
+    for keys in (False, True):
+        for _ in range(left):
+            if at >= len(data):
+                return None
+            at += 4 + int.from_bytes(data[at : at + 4])
+        if not keys:
+            left, at = int.from_bytes(data[at : at + 4]) + 1, at + 4
+    return at
+
+
+def _keys_among_lines(text: str) -> Iterator[tuple[int, int]]:
+    """Keys that fill some of the lines of an encoded text, with other lines before or after them."""
+    breaks = [match.span() for match in _LINE_BREAK.finditer(text)]
+    starts, ends = [0, *(end for _, end in breaks)], [*(start for start, _ in breaks), len(text)]
+    lines = [_LAYOUT.sub("", text[start:end]).rstrip("=") for start, end in zip(starts, ends)]
+    totals = [0, *accumulate(map(len, lines))]
+    first = 0
+    while first < len(lines):
+        last = first
+        if lines[first].startswith(("M", "b3BlbnNzaC1rZXktdjE")):  # the openings of both encodings
+            opening = lines[first] if lines[first][0] == "M" else "".join(lines[first:])
+            size = _claimed_size(_decoded(opening[: len(opening) // 4 * 4]) or b"")
+            # Four characters hold three bytes; a key ends where a line ends.
+            end = totals[first] + -(-(size or 0) * 4 // 3)
+            last = bisect_left(totals, end, first + 1) if size else first
+            if first < last < len(totals) and totals[last] == end and _is_key(_decoded("".join(lines[first:last]))):
+                yield starts[first], ends[last - 1]
+            else:
+                last = first
+        first = max(last, first + 1)
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    for match in _ENCODED.finditer(text):
+        for group in (0, 1):
+            if _is_key(_decoded(match[group])):
+                yield match.start(), match.end(group)
+                break
+        else:
+            if _LINE_BREAK.search(match[0]):
+                for start, end in _keys_among_lines(match[0]):
+                    yield match.start() + start, match.start() + end
+
+
 def _is_signed_header(text: str) -> bool:
     """A JSON object that names its signature algorithm."""
     try:
@@ -125,13 +190,9 @@ def find_secrets(text: str) -> Iterator[tuple[int, str, int]]:
         yield match.start(), "access", match.end()
     for match in _HEX.finditer(text):
         yield match.start(), "hex", match.end()
-        if len(match[0]) % 2 == 0 and _is_key(bytes.fromhex(match[0])):
-            yield match.start(), "key", match.end()
-    for match in _ENCODED.finditer(text):
-        for group in (0, 1):
-            if _is_key(_decoded(match[group])):
-                yield match.start(), "key", match.end(group)
-                break
+    keys = {match.span() for pattern in (_HEX, _HEX_KEY) for match in pattern.finditer(text) if _is_hex_key(match[0])}
+    for start, end in keys.union(_encoded_keys(text)):
+        yield start, "key", end
     if "eyJ" in text:
         for match in _SIGNED.finditer(text):
             if _is_signed_header(match[1]):
