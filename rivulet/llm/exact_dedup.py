@@ -59,9 +59,15 @@ def _with_group(rows: DataFrame, often: int, **values: Column) -> DataFrame:
     )
 
 
-def _often(rows: DataFrame) -> int:
-    """A thousandth of the rows: about a thousand contents at most can occur that often."""
-    return max(2, rows.count() // 1000)
+def _often(rows: int) -> int:
+    """A thousandth of the rows, rounded up: a thousand contents at most can occur that often."""
+    return max(2, -(-rows // 1000))
+
+
+def _count_blocks(documents: DataFrame, text_column: str, block: int) -> int:
+    """The number of blocks of all texts, or more where white space will shrink."""
+    length = F.coalesce(F.char_length(text_column), F.lit(0))
+    return documents.agg(F.sum(F.greatest(F.lit(1), F.ceil(length / block)))).first()[0] or 0
 
 
 def exact_duplicates(
@@ -84,7 +90,7 @@ def exact_duplicates(
         .withColumn("blocks", F.when(F.size("blocks") == 0, F.array(F.lit(""))).otherwise(F.col("blocks")))
         .select("id", "sha256", F.size("blocks").alias("blocks"), F.posexplode_outer("blocks").alias("place", "content"))
     )
-    names = saved(_with_group(rows, _often(documents), name=F.min(_ordinal())), "block_names")
+    names = saved(_with_group(rows, _often(_count_blocks(documents, text_column, block)), name=F.min(_ordinal())), "block_names")
     document = ("id", "sha256", "blocks")
     names = names.groupBy(*document, "place").agg(F.min("name").alias("name"), F.count("*").alias("copies"))
     longest = names.agg(F.max("blocks")).first()[0] or 1
@@ -97,12 +103,12 @@ def exact_duplicates(
             # A last name without a neighbour is paired with itself; the number of blocks tells such texts apart.
             .agg(F.concat_ws(",", halves[0], F.coalesce(*halves[::-1])).alias("content"), F.min("copies").alias("copies"))
         )
-        names = saved(_with_group(pairs, _often(names), name=F.min(_ordinal())), "pair_names")
+        names = saved(_with_group(pairs, _often(names.count()), name=F.min(_ordinal())), "pair_names")
         width *= 2
         done = done.unionByName(names.where(f"blocks <= {width}"))
     texts = saved(done.withColumn("content", F.concat_ws(",", "blocks", "name")), "text_names")
     return (
-        _with_group(texts, _often(texts), keep_id=F.min("id"), group_size=F.sum("copies"))
+        _with_group(texts, _often(texts.count()), keep_id=F.min("id"), group_size=F.sum("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(
             F.col("id").alias(id_column),

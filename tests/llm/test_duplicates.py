@@ -48,6 +48,15 @@ def test_exact_duplicates(spark):
     assert sorted(left) == sorted(groups)
 
 
+def test_few_blocks_of_long_texts_are_frequent(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(exact_dedup.F, "broadcast", lambda df: sizes.append(df.count()) or broadcast(df))
+    text = " ".join(str(i) for i in range(10_000, 13_000))  # each block of six characters is another one
+    found = exact_dedup.exact_duplicates(frame(spark, [(i, text) for i in range(3)]), block=6).collect()
+    assert [x.keep_id for x in found] == [0, 0, 0]
+    assert max(sizes) <= 1000
+
+
 def test_near_duplicates(spark):
     texts = [(i, text) for i, text in made_texts() if i != 4]
 
