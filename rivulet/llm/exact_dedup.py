@@ -2,8 +2,9 @@
 
 Each text is cut into blocks of a fixed size, and equal blocks get one integer
 name. Adjacent names are then paired and named again, halving each document's
-list until a single name stands for the whole text. No hash decides, so two
-different texts cannot meet, and a text of any length is compared in pieces.
+list until a single name stands for the whole text. Where ids are unique no hash
+decides, so two different texts cannot meet; rows without an id of their own rest
+on the texts' SHA-256. A text of any length is compared in pieces.
 """
 
 from __future__ import annotations
@@ -24,18 +25,22 @@ def normalized(text: Column | str) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
 
 
-def _ordinal() -> Column:
-    """An integer of its own for each place in each document.
+def _names() -> dict[str, Column]:
+    """Two integers that together name a content, as the smallest of all its places in documents.
 
-    Ids fill the digits from the nineteenth up. The text's check digits keep
-    rows apart that repeat an id, or have none, with another text; a place has
-    six digits.
+    The first has the id in the digits from the nineteenth up, and sets contents
+    apart wherever ids are unique. The second has 104 bits of the text's SHA-256,
+    for rows that repeat an id or have none: a text and a place determine the
+    content. In both a place has six digits.
     """
     check = F.pmod(F.xxhash64("sha256"), F.lit(10**12))
-    return (
+    by_id = (
         F.coalesce("id", F.lit(-(2**63))).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
         + (check * F.lit(10**6) + F.col("place")).cast("decimal(19,0)")
-    ).cast("decimal(38,0)")
+    )
+    high, low = (F.conv(F.substring("sha256", start, 13), 16, 10).cast("decimal(16,0)") for start in (1, 14))
+    by_text = high * F.lit(f"{10**22}").cast("decimal(23,0)") + low * F.lit(10**6).cast("decimal(7,0)") + F.col("place")
+    return {"name": F.min(by_id.cast("decimal(38,0)")), "text_name": F.min(by_text.cast("decimal(38,0)"))}
 
 
 def _with_group(rows: DataFrame, often: int, **values: Column) -> DataFrame:
@@ -90,23 +95,26 @@ def exact_duplicates(
         .withColumn("blocks", F.when(F.size("blocks") == 0, F.array(F.lit(""))).otherwise(F.col("blocks")))
         .select("id", "sha256", F.size("blocks").alias("blocks"), F.posexplode_outer("blocks").alias("place", "content"))
     )
-    names = saved(_with_group(rows, _often(_count_blocks(documents, text_column, block)), name=F.min(_ordinal())), "block_names")
+    names = saved(_with_group(rows, _often(_count_blocks(documents, text_column, block)), **_names()), "block_names")
     document = ("id", "sha256", "blocks")
-    names = names.groupBy(*document, "place").agg(F.min("name").alias("name"), F.count("*").alias("copies"))
+    names = names.groupBy(*document, "place").agg(
+        F.min("name").alias("name"), F.min("text_name").alias("text_name"), F.count("*").alias("copies")
+    )
     longest = names.agg(F.max("blocks")).first()[0] or 1
     width, done = 1, names.where("blocks = 1")
     while width < longest:
-        halves = [F.min(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1)]
+        halves = [[F.min(F.when(F.col("place") % 2 == side, F.col(x))) for side in (0, 1)] for x in ("name", "text_name")]
+        both = [part for left, right in halves for part in (left, F.coalesce(right, left))]
         pairs = (
             names.where(f"blocks > {width}")
             .groupBy(*document, F.floor(F.col("place") / 2).cast("int").alias("place"))
             # A last name without a neighbour is paired with itself; the number of blocks tells such texts apart.
-            .agg(F.concat_ws(",", halves[0], F.coalesce(*halves[::-1])).alias("content"), F.min("copies").alias("copies"))
+            .agg(F.concat_ws(",", *both).alias("content"), F.min("copies").alias("copies"))
         )
-        names = saved(_with_group(pairs, _often(names.count()), name=F.min(_ordinal())), "pair_names")
+        names = saved(_with_group(pairs, _often(names.count()), **_names()), "pair_names")
         width *= 2
         done = done.unionByName(names.where(f"blocks <= {width}"))
-    texts = saved(done.withColumn("content", F.concat_ws(",", "blocks", "name")), "text_names")
+    texts = saved(done.withColumn("content", F.concat_ws(",", "blocks", "name", "text_name")), "text_names")
     return (
         _with_group(texts, _often(texts.count()), keep_id=F.min("id"), group_size=F.sum("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))

@@ -57,6 +57,15 @@ def test_few_blocks_of_long_texts_are_frequent(spark, monkeypatch):
     assert max(sizes) <= 1000
 
 
+def test_names_do_not_rest_on_the_short_check(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda *columns: F.lit(7))  # as if all check digits met
+    texts = [f"text {i}" for i in range(50)] * 2
+    for ids in ([None] * 100, [5] * 100):
+        found = exact_dedup.exact_duplicates(frame(spark, [*zip(ids, texts)]), block=3).collect()
+        assert [x.group_size for x in found] == [2] * 100
+        assert len({x.text_sha256 for x in found}) == 50
+
+
 def test_near_duplicates(spark):
     texts = [(i, text) for i, text in made_texts() if i != 4]
 
