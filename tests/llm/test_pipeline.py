@@ -5,6 +5,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rivulet.llm import bpe
@@ -64,9 +65,18 @@ def test_whole_pipeline(spark, tables):
         ranks = bpe.parse_ranks(file.read())
     library = tiktoken.Encoding("own", pat_str=r".", mergeable_ranks=ranks, special_tokens={})
     text_of = {i: text for i, text, *_ in rows}
+    assert all(x.restored for x in found)
     assert found and all(library.decode(x.ids) == text_of[x.doc_id] for x in found)
     assert {text_of[x.doc_id] for x in found} <= {*good, long}
 
 
+def test_tokens_that_lose_text_are_marked(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two", "a"), (2, None, "a"), (3, "é", "b")], "doc_id long, text string, source string")
+    assert [x.restored for x in corpus_pipeline.encode_texts(spark, docs, "").collect()] == [True] * 3
+    encode = bpe.encode
+    monkeypatch.setattr(bpe, "encode", lambda text, ranks: encode(F.substring(text, 1, 3), ranks))
+    assert [x.restored for x in corpus_pipeline.encode_texts(spark, docs, "").collect()] == [False, True, True]
+
+
 def test_no_documents(spark, tables):
     assert corpus_pipeline.run(spark, tables([])).collect() == []
