@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 from rivulet.llm.texts import struct, text_function
 from rivulet.llm.words import LETTER, NUMBER, SPACE, Splitter
 
-#: Pieces whose ids one Python worker remembers; all are dropped when it is full.
-CACHED_PIECES = 400_000
+#: Bytes of pieces and their ids that one task remembers; all are dropped when it is full.
+CACHE_BYTES = 48_000_000
+
+#: What Python needs for one remembered piece besides its bytes.
+ENTRY_BYTES = 170
 
 #: Longer pieces are merged with a heap and not remembered.
 SHORT_PIECE = 100
@@ -55,6 +59,7 @@ class Merger(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.used = 0
         self.byte_ids = [ranks[bytes([i])] for i in range(256)]
         self.pairs = {
             (ranks[token[:i]], ranks[token[i:]]): rank
@@ -67,11 +72,18 @@ class Merger(dict):
         ids = [self.byte_ids[x] for x in piece]
         if len(ids) > SHORT_PIECE:
             return array("i", self._merge_long(ids)).tobytes()
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        self[piece] = found = array("i", self._merge(ids)).tobytes()
+        found = array("i", self._merge(ids)).tobytes()
+        if self.used > CACHE_BYTES:
+            self.forget()
+        self.used += ENTRY_BYTES + len(piece) + len(found)
+        self[piece] = found
         return found
 
+    def forget(self) -> None:
+        """Drop all remembered pieces."""
+        self.clear()
+        self.used = 0
+
     def _merge(self, ids: list[int]) -> list[int]:
         rank_of = self.pairs.get
         ranks = [rank_of(pair, NEVER) for pair in zip(ids, ids[1:])]
@@ -114,9 +126,14 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], classes: np.ndarray):
         self.splitter, self.merger = Splitter(classes, spaces=True), Merger(ranks)
-        self.width = np.zeros(max(ranks.values()) + 1, dtype=np.int32)
+        self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self.width[rank] = len(token)
+            self.tokens[rank] = token
+        self.width = np.array([len(token) for token in self.tokens], dtype=np.int32)
+
+    def close(self) -> None:
+        """Free what was remembered of the texts of one task."""
+        self.merger.forget()
 
     def __call__(self, texts: list[str]) -> pa.StructArray:
         pieces = self.splitter.split(texts)
@@ -132,11 +149,41 @@ class Encoder:
         )
 
 
+def restored(texts: list[str], encoded: pa.StructArray, tokens: list[bytes]) -> list[bool]:
+    """Whether the ids of each text decode to it; ``tokens`` holds the vocabulary by id."""
+    ids, ends = encoded.field("ids").values.to_numpy(), encoded.field("ids").offsets.to_pylist()
+    return [
+        b"".join([tokens[i] for i in ids[start:end].tolist()]) == text.encode()
+        for text, start, end in zip(texts, ends, ends[1:])
+    ]
+
+
+class CheckedEncoder:
+    """An encoder that decodes each text again at once."""
+
+    def __init__(self, encoder: Encoder):
+        self.encoder, self.close = encoder, encoder.close
+
+    def __call__(self, texts: list[str]) -> pa.StructArray:
+        found = self.encoder(texts)
+        return struct(
+            ids=found.field("ids"), offsets=found.field("offsets"),
+            restored=pa.array(restored(texts, found, self.encoder.tokens), type=pa.bool_()),
+        )
+
+
 @cache
 def _encoder(rank_file: bytes, classes: bytes) -> Encoder:
     return Encoder(parse_ranks(rank_file), np.frombuffer(classes, dtype=np.uint8))
 
 
+def _loader(rank_path: str) -> Callable[[], Encoder]:
+    with open(rank_path, "rb") as file:
+        rank_file = file.read()
+    classes = character_classes().tobytes()
+    return lambda: _encoder(rank_file, classes)
+
+
 def encode(text: Column | str, rank_path: str) -> Column:
     """Token ids of a text column and the byte where each token starts.
 
@@ -145,10 +192,18 @@ def encode(text: Column | str, rank_path: str) -> Column:
     as control tokens are ordinary text. The vocabulary is read here and
     travels with the job, so executors need no file.
     """
-    with open(rank_path, "rb") as file:
-        rank_file = file.read()
-    classes = character_classes().tobytes()
-    return text_function("ids array<int>, offsets array<int>", lambda: _encoder(rank_file, classes))(text)
+    load = _loader(rank_path)
+    return text_function("ids array<int>, offsets array<int>", load)(text)
+
+
+def encode_checked(text: Column | str, rank_path: str) -> Column:
+    """As ``encode``, with a third field ``restored``: whether the ids decode to the text.
+
+    Both directions run in one Python worker, which holds the vocabulary once.
+    """
+    load = _loader(rank_path)
+    schema = "ids array<int>, offsets array<int>, restored boolean"
+    return text_function(schema, lambda: CheckedEncoder(load()))(text)
 
 
 @cache

@@ -42,15 +42,20 @@ def text_function(schema: str, load: Callable[[], Callable[[list[str]], pa.Struc
     """A column function from a text column to a struct column.
 
     ``load`` runs once per task and returns the function that turns a list of
-    texts into an Arrow struct array of the same length.
+    texts into an Arrow struct array of the same length. If that function has a
+    method ``close``, it is called when the task ends; Python workers outlive tasks.
     """
 
     @F.arrow_udf(schema)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = load()
-        for texts in batches:
-            parts = [compute(part) for part in slices(texts)]
-            yield pa.concat_arrays(parts) if parts else compute([])
+        try:
+            for texts in batches:
+                parts = [compute(part) for part in slices(texts)]
+                yield pa.concat_arrays(parts) if parts else compute([])
+        finally:
+            if hasattr(compute, "close"):
+                compute.close()
 
     return run
 

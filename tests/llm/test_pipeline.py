@@ -5,7 +5,6 @@ import random
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rivulet.llm import bpe
@@ -70,12 +69,13 @@ def test_whole_pipeline(spark, tables):
     assert {text_of[x.doc_id] for x in found} <= {*good, long}
 
 
-def test_tokens_that_lose_text_are_marked(spark, monkeypatch):
+def test_tokens_that_lose_text_are_marked(spark):
     docs = spark.createDataFrame([(1, "one two", "a"), (2, None, "a"), (3, "é", "b")], "doc_id long, text string, source string")
     assert [x.restored for x in corpus_pipeline.encode_texts(spark, docs, "").collect()] == [True] * 3
-    encode = bpe.encode
-    monkeypatch.setattr(bpe, "encode", lambda text, ranks: encode(F.substring(text, 1, 3), ranks))
-    assert [x.restored for x in corpus_pipeline.encode_texts(spark, docs, "").collect()] == [False, True, True]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        encoder = bpe.Encoder(bpe.parse_ranks(file.read()), bpe.character_classes())
+    shortened = encoder(["one", "", "é"])
+    assert bpe.restored(["one two", "", "é"], shortened, encoder.tokens) == [False, True, True]
 
 
 def test_no_documents(spark, tables):
