@@ -47,9 +47,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Token ids of every document, the byte where each token starts, and whether they decode to the text."""
     bound_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "source", "text", bpe.encode("text", ranks).alias("tokens"))
-    restored = bpe.decode("tokens", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "tokens.*", restored.alias("restored"))
+    encoded = docs.select("doc_id", "source", bpe.encode_checked("text", ranks).alias("tokens"))
+    return encoded.select("doc_id", "source", "tokens.*")
 
 
 STAGES = [
