@@ -14,8 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, chat, exact_dedup, licenses, mixing, quality_rules, secret_scan, simhash, token_counts, toxicity
+from rivulet.llm import (
+    bpe, chat, clusters, exact_dedup, library_tokens, licenses, mixing, periodic_runs, quality_rules, secret_scan, simhash,
+    token_counts, token_files, toxicity,
+)
 from rivulet.llm.texts import bound_batches
+from rivulet.session import work_dir
 
 MAX_TOKENS = 2048
 
@@ -178,3 +182,57 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = _documents(spark, tables_dir).select("doc_id", licenses.license_notices("text")["notices"].alias("notices"))
     names = F.array_sort(F.array_distinct(F.col("notices.license")))
     return found.select("doc_id", F.size("notices").alias("n_notices"), names.alias("licenses"), "notices")
+
+
+def write_token_files(
+    spark: SparkSession, tables_dir: str, tokenizer: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the token ids of all texts as packed blocks in document order, and read them back.
+
+    Each document ends with id 0. The result has one row per document of the files: where it
+    starts among all ids, its size and a checksum of its ids as 32-bit integers.
+    """
+    tokenizer = tokenizer or _tokenizer("byte_bpe_50k.json")
+    out_dir = out_dir or work_dir(spark, "token_files")
+    token_files.write(_documents(spark, tables_dir), lambda text: library_tokens.token_ids(text, tokenizer, end_id=0), out_dir)
+    return token_files.read(spark, out_dir).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every 64-dimensional embedding, after five rounds of moving them."""
+    embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    assigned, centroids = clusters.cluster_vectors(embeddings, clusters=40, rounds=5, seed=2)
+    digests = [hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in centroids.tolist()]
+    digest = F.get(F.array(*map(F.lit, digests)).cast("array<string>"), F.col("cluster"))
+    return clusters.with_inertia(assigned).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256")
+    )
+
+
+def find_repetitions(documents: DataFrame) -> DataFrame:
+    """Word-for-word repetitions in texts: their number, the one with most periods, and digests.
+
+    Of equally periodic repetitions the first counts, then the one with the shortest period.
+    """
+    bound_batches(documents.sparkSession)
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+
+    def more_periodic(best: Column, run: Column) -> Column:
+        more = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    listed = F.transform("found.runs", lambda x: F.concat(F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n")))
+    return (
+        documents.select("doc_id", periodic_runs.runs("text").alias("found"))
+        .select(
+            "doc_id", F.size("found.runs").cast("bigint").alias("n_runs"),
+            F.aggregate("found.runs", none, more_periodic).alias("best"),
+            F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+        )
+        .select(
+            "doc_id", "n_runs", "best.*", F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+            "runs_sha256", "collapsed_sha256",
+        )
+    )
