@@ -52,57 +52,86 @@ _TAGS = {0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1, 0xA2, 0xA3}
 
 _SSH_OPENING = b"openssh-key-v1\0"
 
+_STANDARD = str.maketrans("-_", "+/")
+
+#: Private keys have about ten fields; what claims to have more than this is none.
+MOST_FIELDS = 64
+
+
+def _plain_base64(text: str) -> str:
+    """The text without layout and padding, in the standard alphabet."""
+    return _LAYOUT.sub("", text).rstrip("=").translate(_STANDARD)
+
 
 def _decoded(text: str) -> bytes | None:
     """Base64 in either alphabet, with or without padding."""
-    text = _LAYOUT.sub("", text).rstrip("=").translate(str.maketrans("-_", "+/"))
+    text = _plain_base64(text)
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except binascii.Error:
         return None
 
 
-def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
-    """The ASN.1 elements that fill ``data`` exactly, or None."""
-    found, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data) or data[at] not in _TAGS:
+class _Decoded:
+    """The bytes of a stretch of Base64 text, decoded only where they are read."""
+
+    def __init__(self, text: str, start: int, end: int):
+        self.text, self.start, self.size = text, start, (end - start) * 3 // 4
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, place: int | slice) -> int | bytes:
+        first, last = (place.start or 0, min(place.stop, self.size)) if isinstance(place, slice) else (place, place + 1)
+        if first >= last:
+            return b""
+        part = self.text[self.start + first // 3 * 4 : self.start + -(-last // 3) * 4]
+        found = base64.b64decode(part + "=" * (-len(part) % 4))[first % 3 :][: last - first]
+        return found if isinstance(place, slice) else found[0]
+
+
+def _elements(data: bytes | _Decoded, at: int, end: int) -> list[tuple[int, int, int]] | None:
+    """Tag, start and end of the ASN.1 elements that fill ``data`` from ``at`` to ``end`` exactly, or None."""
+    found = []
+    while at < end:
+        if at + 2 > end or data[at] not in _TAGS or len(found) == MOST_FIELDS:
             return None
         tag, size, at = data[at], data[at + 1], at + 2
         if size >= 0x80:
             digits = size & 0x7F
-            if not 1 <= digits <= 4 or at + digits > len(data):
+            if not 1 <= digits <= 4 or at + digits > end:
                 return None
             size, at = int.from_bytes(data[at : at + digits]), at + digits
-        if at + size > len(data):
+        if at + size > end:
             return None
-        found.append((tag, data[at : at + size]))
+        found.append((tag, at, at + size))
         at += size
     return found
 
 
-def _is_asn1_key(data: bytes) -> bool:
+def _is_asn1_key(data: bytes | _Decoded) -> bool:
     """One sequence that opens with a version number, or holds an algorithm and an encrypted key.
 
     Public keys and certificates open otherwise.
     """
-    outer = _elements(data) if data[:1] == b"\x30" else None
+    outer = _elements(data, 0, len(data)) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
         return False
-    inner = _elements(outer[0][1])
+    inner = _elements(data, *outer[0][1:])
     if not inner or len(inner) < 2:
         return False
-    versioned = inner[0][0] == 0x02 and len(inner[0][1]) == 1
-    encrypted = [tag for tag, _ in inner] == [0x30, 0x04]
-    return (versioned or encrypted) and all(_elements(body) is not None for tag, body in inner if tag == 0x30)
+    tag, start, end = inner[0]
+    versioned = tag == 0x02 and end - start == 1
+    encrypted = [tag for tag, *_ in inner] == [0x30, 0x04]
+    return (versioned or encrypted) and all(_elements(data, *body) is not None for tag, *body in inner if tag == 0x30)
 
 
-def _is_ssh_key(data: bytes) -> bool:
+def _is_ssh_key(data: bytes | _Decoded) -> bool:
     """An OpenSSH private key: three fields, the number of keys, and fields that fill the rest."""
-    if not data.startswith(_SSH_OPENING):
+    if data[: len(_SSH_OPENING)] != _SSH_OPENING:
         return False
     at, fields = len(_SSH_OPENING), 0
-    while at < len(data):
+    while at < len(data) and fields <= MOST_FIELDS:
         at += 4 + int.from_bytes(data[at : at + 4])
         fields += 1
         if fields == 3:
@@ -110,7 +139,7 @@ def _is_ssh_key(data: bytes) -> bool:
     return at == len(data) and fields > 4
 
 
-def _is_key(data: bytes | None) -> bool:
+def _is_key(data: bytes | _Decoded | None) -> bool:
     return data is not None and (_is_asn1_key(data) or _is_ssh_key(data))
 
 
@@ -118,12 +147,12 @@ def _is_hex_key(text: str) -> bool:
     return len(text) % 2 == 0 and _is_key(bytes.fromhex(text))
 
 
-def _claimed_size(data: bytes) -> int | None:
+def _claimed_size(data: _Decoded) -> int | None:
     """The number of bytes that a key has by the lengths at its opening, if ``data`` may open one."""
     if data[:1] == b"\x30" and len(data) > 5:
         digits = data[1] & 0x7F if data[1] >= 0x80 else 0
         return 2 + digits + (int.from_bytes(data[2 : 2 + digits]) if digits else data[1]) if digits <= 4 else None
-    if not data.startswith(_SSH_OPENING):
+    if data[: len(_SSH_OPENING)] != _SSH_OPENING:
         return None
     at, left = len(_SSH_OPENING), 3
     for keys in (False, True):
@@ -133,25 +162,30 @@ def _claimed_size(data: bytes) -> int | None:
             at += 4 + int.from_bytes(data[at : at + 4])
         if not keys:
             left, at = int.from_bytes(data[at : at + 4]) + 1, at + 4
+            if left > MOST_FIELDS:
+                return None
     return at
 
 
 def _keys_among_lines(text: str) -> Iterator[tuple[int, int]]:
-    """Keys that fill some of the lines of an encoded text, with other lines before or after them."""
+    """Keys that fill some of the lines of an encoded text, with other lines before or after them.
+
+    Of each line that may open a key only the lengths of its fields are decoded,
+    so the time grows with the text and not with what its lines claim to open.
+    """
     breaks = [match.span() for match in _LINE_BREAK.finditer(text)]
     starts, ends = [0, *(end for _, end in breaks)], [*(start for start, _ in breaks), len(text)]
-    lines = [_LAYOUT.sub("", text[start:end]).rstrip("=") for start, end in zip(starts, ends)]
-    totals = [0, *accumulate(map(len, lines))]
+    lines = [_plain_base64(text[start:end]) for start, end in zip(starts, ends)]
+    joined, totals = "".join(lines), [0, *accumulate(map(len, lines))]
     first = 0
     while first < len(lines):
         last = first
         if lines[first].startswith(("M", "b3BlbnNzaC1rZXktdjE")):  # the openings of both encodings
-            opening = lines[first] if lines[first][0] == "M" else "".join(lines[first:])
-            size = _claimed_size(_decoded(opening[: len(opening) // 4 * 4]) or b"")
+            size = _claimed_size(_Decoded(joined, totals[first], len(joined)))
             # Four characters hold three bytes; a key ends where a line ends.
             end = totals[first] + -(-(size or 0) * 4 // 3)
             last = bisect_left(totals, end, first + 1) if size else first
-            if first < last < len(totals) and totals[last] == end and _is_key(_decoded("".join(lines[first:last]))):
+            if first < last < len(totals) and totals[last] == end and _is_key(_Decoded(joined, totals[first], end)):
                 yield starts[first], ends[last - 1]
             else:
                 last = first
