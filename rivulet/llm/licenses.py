@@ -111,6 +111,14 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * (a & b).total() / (a.total() + b.total())
 
 
+class Hits:
+    """The places of a text whose word pairs a template has, prepared once for all its runs."""
+
+    def __init__(self, places: np.ndarray, codes: np.ndarray, weight: float):
+        self.places, self.codes, self.offsets = places.tolist(), codes.tolist(), weight * places
+        self.shared = np.zeros(len(places))  # by first hit, the pairs that a run shares so far
+
+
 class Template:
     """A template's word pairs as codes, and what any text like it must have."""
 
@@ -147,39 +155,42 @@ class Template:
             return []
         cuts = np.flatnonzero(np.diff(near) >= self.fewest) + 1
         parts = [(int(x[0]), int(x[-1]) + self.fewest) for x in np.split(near, cuts)]
-        found = []
+        found, hits = [], Hits(hits, codes[hits], self.weight)
         while parts:
             low, high = parts.pop()
-            if high - low >= self.fewest and (best := self._first_run(codes, hits[low:high])):
+            if high - low >= self.fewest and (best := self._first_run(hits, low, high)):
                 excess, start, end, shared = best
-                places = hits[low + start], hits[low + end]
-                if self.needed <= set(codes[places[0] : places[1] + 1].tolist()):
-                    found.append((excess, int(places[0]), int(places[1]), shared))
-                parts += [(low, low + start), (low + end + 1, high)]
+                first, last = hits.places[start], hits.places[end]
+                if self.needed <= set(codes[first : last + 1].tolist()):
+                    found.append((excess, first, last, shared))
+                parts += [(low, start), (end + 1, high)]
         return found
 
-    def _first_run(self, codes: np.ndarray, hits: np.ndarray) -> tuple[float, int, int, int] | None:
-        """The first run that no overlapping one exceeds, from one hit to another.
+    def _first_run(self, hits: Hits, low: int, high: int) -> tuple[float, int, int, int] | None:
+        """The first run between two hits that no overlapping one exceeds, from one hit to another.
 
         A pair counts as often as the template has it: a further one adds only to
-        runs that start after the occurrence that it replaces.
+        runs that start after the occurrence that it replaces. Nothing is read
+        beyond the reach of the run that is found.
         """
-        shared, offsets = np.zeros(len(hits)), self.weight * hits
+        shared, first = hits.shared, low
         seen: dict[int, list[int]] = {}
-        best, low = None, 0
-        for at, (place, code) in enumerate(zip(hits.tolist(), codes[hits].tolist())):
-            while hits[low] <= place - self.longest:
+        best = None
+        for at in range(first, high):
+            place, code = hits.places[at], hits.codes[at]
+            while hits.places[low] <= place - self.longest:
                 low += 1
             earlier, most = seen.setdefault(code, []), self.counts[code]
-            shared[(earlier[-most] + 1 if len(earlier) >= most else 0) : at + 1] += 1
+            shared[max(low, earlier[-most] + 1 if len(earlier) >= most else low) : at + 1] += 1
             earlier.append(at)
-            values = shared[low : at + 1] + offsets[low : at + 1]
+            values = shared[low : at + 1] + hits.offsets[low : at + 1]
             start = low + int(values.argmax())
-            if best and (start > best[2] or place > hits[best[2]] + self.longest):
+            if best and (start > best[2] or place > hits.places[best[2]] + self.longest):
                 break
             excess = float(values[start - low]) - self.weight * (place + 1 + self.size)
             if excess >= -1e-9 and (best is None or excess > best[0] + 1e-9):
                 best = (excess, start, at, int(shared[start]))
+        shared[first : at + 1] = 0
         return best
 
 
