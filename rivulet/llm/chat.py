@@ -63,11 +63,32 @@ class PartVisitor:
             .when(part["type"] == "document", part["pages"].cast("bigint") * self.tokens_per_page)
         )
 
-    def formatted(self, part: Column) -> Column:
-        found = F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
+    def placeholder(self, part: Column) -> Column:
+        """What stands for an attachment; null for other parts."""
+        found = F.lit(None).cast("string")
         for kind, placeholder in PLACEHOLDERS.items():
-            found = found.when(part["type"] == kind, F.lit(placeholder))
-        return F.coalesce(found, F.lit(""))
+            found = F.when(part["type"] == kind, F.lit(placeholder)).otherwise(found)
+        return found
+
+    def content(self, parts: Column) -> Column:
+        """All parts as one text. Texts that follow each other are escaped together,
+        so that no control string arises where they meet."""
+        known = F.filter(parts, lambda part: part["type"].isin("text", *PLACEHOLDERS))
+        marks = F.transform(known, lambda part, i: F.when(part["type"] != "text", i + 1))
+        ends = F.concat(F.array(F.lit(0)), F.filter(marks, F.isnotnull), F.array(F.size(known) + 1))
+
+        def stretch(own: Column, i: Column) -> Column:
+            """An attachment, none for the first stretch, and the texts up to the next one."""
+            start, end = F.get(own["ends"], i), F.get(own["ends"], i + 1)
+            texts = F.transform(F.slice(own["parts"], start + 1, end - start - 1), lambda part: F.coalesce(part["text"], F.lit("")))
+            attachment = F.coalesce(self.placeholder(F.get(own["parts"], start - 1)), F.lit(""))
+            return F.concat(attachment, escape(F.array_join(texts, "")))
+
+        # An array of one element names the two lists, which are then built once and not for each stretch.
+        own = F.array(F.struct(known.alias("parts"), ends.alias("ends")))
+        joined = F.transform(own, lambda x: F.array_join(
+            F.transform(F.sequence(F.lit(0), F.size(x["ends"]) - 2), lambda i: stretch(x, i)), ""))
+        return F.when(parts.isNotNull(), F.get(joined, F.lit(0)))
 
 
 def format_turn(
@@ -86,7 +107,7 @@ def format_turn(
     """
     role, parts = (F.col(x) if isinstance(x, str) else x for x in (role, parts))
     head = F.concat(F.lit(OPEN), escape(F.coalesce(role, F.lit(""))), F.lit(BODY))
-    content = F.coalesce(F.array_join(F.transform(parts, visitor.formatted), ""), F.lit(""))
+    content = F.coalesce(visitor.content(parts), F.lit(""))
     attached = F.transform(
         F.filter(parts, lambda part: part["type"].isin(*PLACEHOLDERS)),
         lambda part: F.struct(part["type"].alias("type"), part["uri"].alias("uri"), visitor.tokens(part).alias("tokens")),
