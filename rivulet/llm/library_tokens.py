@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import cache
 from itertools import chain
 
@@ -30,7 +31,7 @@ STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 JOINED = 500
 
 #: Bytes of stretches and ids that one worker remembers; all are dropped when it is full.
-CACHE_BYTES = 100_000_000
+CACHE_BYTES = 200_000_000
 
 #: What Python needs for one remembered stretch besides its characters and ids.
 ENTRY_BYTES = 180
@@ -87,14 +88,22 @@ def _encoder(tokenizer: str, end_id: int | None) -> LibraryEncoder:
     return LibraryEncoder(Tokenizer.from_str(tokenizer), end_id)
 
 
+def encoder(tokenizer_path: str, end_id: int | None = None) -> Callable[[], LibraryEncoder]:
+    """What loads, in a Python worker, the function from texts to ids that ``token_ids`` applies.
+
+    The file is read here and travels with the job.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer = file.read()
+    return lambda: _encoder(tokenizer, end_id)
+
+
 def token_ids(text: Column | str, tokenizer_path: str, end_id: int | None = None) -> Column:
     """Token ids of a text column, followed by ``end_id`` if one is given.
 
     The tokenizer must be a byte-level one, which starts a token at every white
     space after a visible character. No other tokens are added; strings of
     control tokens in a text are those tokens, as is the library's default.
-    Null counts as empty. The file is read here and travels with the job.
+    Null counts as empty.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        tokenizer = file.read()
-    return text_function("ids array<int>", lambda: _encoder(tokenizer, end_id))(text)["ids"]
+    return text_function("ids array<int>", encoder(tokenizer_path, end_id))(text)["ids"]

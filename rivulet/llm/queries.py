@@ -194,7 +194,7 @@ def write_token_files(
     """
     tokenizer = tokenizer or _tokenizer("byte_bpe_50k.json")
     out_dir = out_dir or work_dir(spark, "token_files")
-    token_files.write(_documents(spark, tables_dir), lambda text: library_tokens.token_ids(text, tokenizer, end_id=0), out_dir)
+    token_files.write(_documents(spark, tables_dir), library_tokens.encoder(tokenizer, end_id=0), out_dir)
     return token_files.read(spark, out_dir).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

@@ -15,9 +15,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.texts import slices
+
 #: Ids per word and bits per id, by selector; selector 0 marks an escape.
 PACKINGS = (
     (1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7),
@@ -77,53 +79,60 @@ def unpack(words: np.ndarray, size: int) -> np.ndarray:
     return ids[:size]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(load: Callable[[], Callable[[list[str]], pa.StructArray]]) -> Callable:
     """Blocks of whole documents from the documents of one task, in their order."""
     schema = pa.schema([
         ("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
         ("starts", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("words", pa.binary()),
     ])
-    shard, first, size, documents, starts, parts = TaskContext.get().partitionId(), 0, 0, [], [], []
-
-    def block() -> pa.RecordBatch:
-        words = pack(np.concatenate(parts)).astype("<u8").tobytes()
-        return pa.RecordBatch.from_arrays([pa.array([x], type=t) for x, t in zip(
-            (shard, first, documents, starts, size, words), schema.types)], schema=schema)
 
-    for batch in batches:
-        lists = batch.column(1)
-        ends = [0, *np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()]
-        ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
-        for document, start, end in zip(batch.column(0).to_pylist(), ends, ends[1:]):
-            documents.append(document)
-            starts.append(size)
-            parts.append(ids[start:end])
-            size += end - start
-            if size >= BLOCK_IDS:
-                yield block()
-                first, size, documents, starts, parts = first + size, 0, [], [], []
-    if documents:
-        yield block()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, shard = load(), TaskContext.get().partitionId()
+        first, size, documents, starts, parts = 0, 0, [], [], []
+
+        def block() -> pa.RecordBatch:
+            words = pack(np.concatenate(parts)).astype("<u8").tobytes()
+            values = (shard, first, documents, starts, size, words)
+            return pa.RecordBatch.from_arrays([pa.array([x], type=t) for x, t in zip(values, schema.types)], schema=schema)
+
+        for batch in batches:
+            names = iter(batch.column(0).to_pylist())
+            for texts in slices(batch.column(1)):
+                lists = encode(texts).field("ids")
+                ends = np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
+                ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
+                for start, end in zip(ends, ends[1:]):
+                    documents.append(next(names))
+                    starts.append(size)
+                    parts.append(ids[start:end])
+                    size += end - start
+                    if size >= BLOCK_IDS:
+                        yield block()
+                        first, size, documents, starts, parts = first + size, 0, [], [], []
+        if documents:
+            yield block()
+
+    return run
 
 
 def write(
-    documents: DataFrame, encode: Callable[[str], Column], path: str, *,
+    documents: DataFrame, load: Callable[[], Callable[[list[str]], pa.StructArray]], path: str, *,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> None:
     """Write the token ids of all documents to ``path``, in ascending order of their ids.
 
-    ``encode`` turns the text column's name into an array of 32-bit ids. It runs after
-    the documents are put in order, once for each. Documents without an id come
-    first; those that share one are ordered by a hash of their text. Null
-    arrays count as empty. Other columns are ignored.
+    ``load`` runs once per task and returns the function that encodes texts: an Arrow
+    struct with 32-bit ``ids`` for each text of a list, such as ``library_tokens.encoder``
+    or an encoder of ``bpe`` gives. Documents without an id come first; those that share one
+    are ordered by a hash of their text. Null texts are encoded as empty ones. Other
+    columns are ignored.
     """
     order = (F.col("id"), F.xxhash64("text"))
     (
         documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("id", encode("text").alias("ids"))
-        .mapInArrow(_blocks, BLOCK_SCHEMA)
+        .mapInArrow(_blocks(load), BLOCK_SCHEMA)
         .write.parquet(path)
     )
 

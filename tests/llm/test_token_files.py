@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rivulet.llm import library_tokens, token_files
+from rivulet.llm.texts import struct
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -42,8 +43,11 @@ def test_files_hold_the_librarys_ids_in_order(spark, scratch, texts):
     ids = [7 * i % 4001 for i in range(len(texts))]
     rows = [(i, text, "clash", 1) for i, text in zip(ids, texts)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, id string, ids int").repartition(5)
-    token_files.write(documents, lambda text: library_tokens.token_ids(text, TOKENIZER, end_id=0), f"{scratch}/ids")
+    token_files.write(documents, library_tokens.encoder(TOKENIZER, end_id=0), f"{scratch}/ids")
     found = token_files.read(spark, f"{scratch}/ids").orderBy("start").collect()
+    column = documents.select("doc_id", library_tokens.token_ids("text", TOKENIZER, end_id=0).alias("found")).collect()
+    assert {row.doc_id: row.found for row in column} == {
+        row.doc_id: np.frombuffer(row.ids, dtype="<i4").tolist() for row in found}
     library, start = Tokenizer.from_file(TOKENIZER), 0
     assert [row.doc_id for row in found] == sorted(ids)
     text_of = dict(zip(ids, texts))
@@ -54,10 +58,14 @@ def test_files_hold_the_librarys_ids_in_order(spark, scratch, texts):
         start += len(expected)
 
 
-def test_missing_and_repeated_ids_and_null_arrays(spark, scratch):
+def test_missing_and_repeated_ids_and_no_tokens(spark, scratch):
     rows = [(None, "b"), (None, "a"), (3, "a"), (3, "a"), (3, None), (-1, "")]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string")
-    token_files.write(documents, lambda text: F.when(F.col(text) != "", F.array(F.lit(5), F.lit(-100))), f"{scratch}/ids")
+
+    def two_ids():
+        return lambda texts: struct(ids=pa.array([[5, -100] if text else [] for text in texts], type=pa.list_(pa.int32())))
+
+    token_files.write(documents, two_ids, f"{scratch}/ids")
     found = token_files.read(spark, f"{scratch}/ids").collect()
     assert sorted((row.doc_id is not None, row.doc_id or 0, len(row.ids)) for row in found) == [
         (False, 0, 8), (False, 0, 8), (True, -1, 0), (True, 3, 0), (True, 3, 8), (True, 3, 8)]
@@ -66,5 +74,5 @@ def test_missing_and_repeated_ids_and_null_arrays(spark, scratch):
 
 def test_no_documents(spark, scratch):
     documents = spark.createDataFrame([], "doc_id bigint, text string")
-    token_files.write(documents, lambda text: library_tokens.token_ids(text, TOKENIZER), f"{scratch}/ids")
+    token_files.write(documents, library_tokens.encoder(TOKENIZER), f"{scratch}/ids")
     assert token_files.read(spark, f"{scratch}/ids").collect() == []
