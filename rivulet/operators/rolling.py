@@ -28,16 +28,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.session import work_dir
-from rivulet.sources.sinks import write_table
+from rivulet.streaming.changing import touched
 
 RANGE = "__range"
 
 #: Rows of one range of the order column, scanned for each of its keys in one go.
 ROWS_PER_RANGE = 2_000_000
 
+#: Rows of the sample that ranges are cut by, for each range.
+SAMPLED_PER_RANGE = 1_000
+
 _K = "__key"
 
+#: The key column of the totals that ``continued`` returns.
+TOTALS_KEY = _K
+
 
 def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -247,19 +252,34 @@ def First(order, **payload) -> _First:
     return _First(order, payload)
 
 
-def in_ranges(
-    df: DataFrame, order: str, rows_per_range: int = ROWS_PER_RANGE, path: str | None = None
-) -> DataFrame:
-    """Write ``df`` cut into ranges of ``order`` and return it with the range number.
+def _range_number(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` a value reaches, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    bounds = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")  # folded into one constant
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= value, at + step).otherwise(at)
+    )
+
+
+def in_ranges(df: DataFrame, order: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add the number of the range of ``order``, an integer column, that a row belongs to.
 
-    Spark samples the order column and cuts where rows are, not where values
-    are, so gaps in it do not fill one range. The written table fixes the ranges
-    for everything that is computed from it. Equal values share a range. The
-    table is written to ``path``, by default a new folder.
+    Ranges hold about equally many rows: they are cut where the rows of a sample
+    are, so gaps in the values do not fill one range. The cuts become constants of an
+    expression; rows are neither moved nor written. Equal values share a range, and
+    nulls belong to the first one.
     """
-    ranges = max(1, math.ceil(df.count() / max(1, rows_per_range)))
-    cut = df.repartitionByRange(ranges, order).withColumn(RANGE, F.spark_partition_id())
-    return write_table(cut, path or work_dir(df.sparkSession, "ranges"))
+    rows = df.select(order).count()
+    ranges = math.ceil(rows / max(1, rows_per_range))
+    cuts = []
+    if ranges > 1:
+        sample = df.select(order).sample(fraction=min(1.0, SAMPLED_PER_RANGE * ranges / rows), seed=1)
+        places = [i / ranges for i in range(1, ranges)]
+        found = sample.agg(F.percentile_approx(order, places, max(10_000, 10 * ranges))).first()[0]
+        cuts = sorted({x + 1 for x in found or ()})  # a percentile is the last value of its range
+    return df.withColumn(RANGE, _range_number(F.col(order), cuts))
 
 
 def continued(
@@ -273,9 +293,9 @@ def continued(
 ) -> tuple[DataFrame, DataFrame]:
     """Rolling aggregates that go on from ``earlier`` totals, and the totals afterwards.
 
-    The first table is that of ``running``. The second has one row per key seen
-    so far; given as ``earlier`` to the next call, whose rows all come later, it
-    continues every key. It counts as one more range before the others.
+    The first table is that of ``running``. The second has one row per key of
+    ``df``. ``earlier`` has the last such row of every key seen before, of rows that all
+    come earlier, and continues them. It counts as one more range before the others.
     """
     columns = [name for name in df.columns if name != RANGE]
     ranged = df if RANGE in df.columns else in_ranges(df, order[0], rows_per_range)
@@ -290,7 +310,7 @@ def continued(
         *[a.summary().alias(f"__s_{n}") for n, a in aggs.items()]
     )
     if earlier is not None:
-        summaries = summaries.unionByName(earlier.withColumn(RANGE, F.lit(-1)))
+        summaries = summaries.unionByName(touched(earlier, ranged, _K).withColumn(RANGE, F.lit(-1)))
     by_key = Window.partitionBy(_K).orderBy(RANGE)
 
     def added_up(last: int, name: str) -> list[Column]:

@@ -22,15 +22,15 @@ from pyspark.sql import types as T
 from rivulet.functions.cipher import check_password, decrypt_col
 from rivulet.functions.text import decode_utf8, upper_case, utc_date, utf16_length
 from rivulet.operators.records import deplete, parse_pairs, user_text
-from rivulet.operators.rolling import Concat, Sum, continued, in_ranges
+from rivulet.operators.rolling import TOTALS_KEY, Concat, Sum, continued, in_ranges
 from rivulet.operators.sharding import with_shard
 from rivulet.operators.words import counted_on, tuple_text, word_count
 from rivulet.plans.cipher import PASSWORD, tag_shard
 from rivulet.plans.records import STOCK_DELIMITER
 from rivulet.plans.scores import NAMED_AGGS, labelled
-from rivulet.sources.sinks import write_lines
+from rivulet.sources.sinks import write_lines, write_table
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming.latest import LatestTable
+from rivulet.streaming.changing import ChangingTable, touched
 from rivulet.streaming.runner import (
     finish, idempotent_batch_writer, read_sink, start_foreach_batch, start_to_files,
     stream_locations,
@@ -284,15 +284,16 @@ def _running(
     """Rolling aggregates over a stream, by the same scan as over a table.
 
     ``advance`` takes a micro-batch cut into ranges of ``order`` and the totals
-    before it, and returns its rows and the totals after it. A hot key is
+    before it, and returns its rows and the totals of its keys. A hot key is
     thus spread over the ranges of each micro-batch. Totals are kept with the
-    checkpoint, for every key and for good.
+    checkpoint, for every key and for good; a micro-batch writes those it changed.
+    It is read from its source once and counted and scanned from a written copy.
     """
     out, cp = stream_locations(spark, job, out_dir, checkpoint)
-    totals, to_table = LatestTable(f"{cp}/totals"), idempotent_batch_writer(out, partition_by)
+    totals, to_table = ChangingTable(f"{cp}/totals", TOTALS_KEY), idempotent_batch_writer(out, partition_by)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranged = in_ranges(batch, order, path=f"{cp}/ranges")
+        ranged = in_ranges(write_table(batch, f"{cp}/batch"), order)
         rows, after = advance(ranged, totals.before(batch.sparkSession, batch_id))
         to_table(rows, batch_id)
         totals.write(after, batch_id)
@@ -433,15 +434,15 @@ def stream_word_count_final(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A table of total counts, one row per word after every micro-batch."""
+    """A table of total counts by word; a micro-batch writes the counts of its own words."""
     lines = read_table_stream(spark, tables_dir, "text_lines", max_files_per_trigger).select("value")
     out, cp = stream_locations(spark, "stream_word_count_final", out_dir, checkpoint)
-    counts = LatestTable(out)
+    counts = ChangingTable(out, "word")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new, old = word_count(batch), counts.before(batch.sparkSession, batch_id)
+        new, old = write_table(word_count(batch), f"{cp}/new_counts"), counts.before(batch.sparkSession, batch_id)
         if old is not None:
-            new = old.unionByName(new).groupBy("word").agg(F.sum("n").alias("n"))
+            new = touched(old, new, "word").unionByName(new).groupBy("word").agg(F.sum("n").alias("n"))
         counts.write(new, batch_id)
 
     finish(start_foreach_batch(lines, write, cp))
@@ -454,19 +455,19 @@ def stream_user_table(
 ) -> DataFrame:
     """The current record of every user: that of the latest line, whenever it arrives.
 
-    Below ``out_dir``, ``users`` has one row per name after every micro-batch and
+    Below ``out_dir``, ``users`` holds the table, to be read by ``ChangingTable``, and
     ``rejects`` the lines that are no user records.
     """
     parsed = parse_pairs(read_table_stream(spark, tables_dir, "user_lines", max_files_per_trigger))
     out, cp = stream_locations(spark, "stream_user_table", out_dir, checkpoint)
-    users, to_rejects = LatestTable(f"{out}/users"), idempotent_batch_writer(f"{out}/rejects")
+    users, to_rejects = ChangingTable(f"{out}/users", "name"), idempotent_batch_writer(f"{out}/rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         to_rejects(batch.where(F.col("reason").isNotNull()).select("line_id", "value", "reason"), batch_id)
         rows = batch.where(F.col("reason").isNull()).select("name", "age", "line_id")
         old = users.before(batch.sparkSession, batch_id)
         latest = F.max(F.struct("line_id", "age")).alias("latest")
-        rows = (rows if old is None else old.unionByName(rows)).groupBy("name").agg(latest)
+        rows = (rows if old is None else touched(old, rows, "name").unionByName(rows)).groupBy("name").agg(latest)
         users.write(rows.select("name", "latest.age", "latest.line_id"), batch_id)
 
     finish(start_foreach_batch(parsed, write, cp))

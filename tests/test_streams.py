@@ -3,10 +3,10 @@ import time
 
 import pyarrow.parquet as pq
 
-from rivulet.operators.rolling import Sum, continued
+from rivulet.operators.rolling import TOTALS_KEY, Sum, continued, in_ranges
 from rivulet.plans import records, scores, streams, text
 from rivulet.sources.tables import read_table, read_table_stream
-from rivulet.streaming.latest import LatestTable
+from rivulet.streaming.changing import ChangingTable
 
 
 def _stage_in_order(src_dir, dst_dir, table, order, chunks):
@@ -148,7 +148,7 @@ def test_user_table_has_the_latest_line_in_any_order_of_arrival(spark, tiny, scr
 
 
 def test_a_repeated_batch_starts_from_the_same_totals(spark, scratch):
-    totals = LatestTable(f"{scratch}/totals")
+    totals = ChangingTable(f"{scratch}/totals", TOTALS_KEY, merge_every=2)
 
     def run(batch_id, rows):
         batch = spark.createDataFrame(rows, "seq long, name string, score int")
@@ -165,6 +165,28 @@ def test_a_repeated_batch_starts_from_the_same_totals(spark, scratch):
     assert totals.read(spark).count() == 3
 
 
+def test_batches_write_the_keys_they_touch(spark, scratch):
+    """Many merges, repeated and empty batches leave the same table as one dictionary."""
+    table, expected = ChangingTable(f"{scratch}/table", "key", merge_every=3), {}
+    for batch_id in range(11):
+        rows = [] if batch_id in (4, 10) else [(None if batch_id % 2 else "n", batch_id), (f"k{batch_id % 5}", batch_id)]
+        for _ in range(2 if batch_id % 3 < 2 else 1):
+            before = table.before(spark, batch_id)
+            assert {r.key: r.value for r in before.collect()} == expected if batch_id else before is None
+            table.write(spark.createDataFrame(rows, "key string, value int"), batch_id)
+        expected |= dict(rows)
+        assert {r.key: r.value for r in table.read(spark).collect()} == expected
+        written = spark.read.parquet(f"{scratch}/table/part=changes-{batch_id % 6}")
+        assert written.count() == len(rows)
+
+
+def test_totals_of_a_batch_are_those_of_its_keys(spark, scratch):
+    batch = in_ranges(spark.createDataFrame([(4, "a", 1), (5, None, 2)], "seq long, name string, score int"), "seq")
+    earlier = spark.range(1000).selectExpr("struct(cast(id as string) as name) as `__key`", "id as __s_total")
+    _, after = continued(batch, ["name"], ["seq"], {"total": Sum("score")}, earlier)
+    assert {(r[0].name, r[1]) for r in after.collect()} == {("a", 1), (None, 2)}
+
+
 def test_topic_jobs_take_any_stream_of_records(spark, tiny):
     feed = read_table_stream(spark, tiny, "topic_records").where("offset % 2 = 0")
     found = streams.topic_read(spark, tiny, records=feed)
