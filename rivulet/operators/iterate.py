@@ -53,3 +53,47 @@ def iterate(
         if looping.isEmpty():
             return done
     raise RuntimeError(f"iteration did not finish within {max_rounds} rounds")
+
+
+def trace(
+    df: DataFrame,
+    state_type: str,
+    step: Callable[[Column], Column],
+    condition: Callable[[Column], Column],
+    max_steps: int,
+    steps_per_round: int = 50,
+) -> DataFrame:
+    """Every state that each row passes through, one row for each.
+
+    ``df`` has a column ``state``, a struct of ``state_type``. While ``condition`` holds for
+    a row's state, ``step`` gives the next one; both are expressions and may depend
+    on all of its fields. A row takes up to ``steps_per_round`` steps in one go, and
+    only rows with more to do enter the next round, from a written table. Returns the other
+    columns, ``step`` (0 for the first state) and ``state``. Raises if a row takes more than ``max_steps``.
+    """
+    others = [name for name in df.columns if name != "state"]
+
+    def last(states: Column) -> Column:
+        return F.element_at(states, -1)
+
+    def further(states: Column, _: Column) -> Column:
+        following = F.array(step(last(states))).cast(f"array<{state_type}>")
+        return F.when(condition(last(states)), F.concat(states, following)).otherwise(states)
+
+    rows, found, taken = df, None, 0
+    while True:
+        first = F.array(F.col("state")).cast(f"array<{state_type}>")
+        # One step more than allowed shows whether a row would go on.
+        size = min(steps_per_round, max_steps + 1 - taken)
+        states = F.aggregate(F.sequence(F.lit(1), F.lit(size)), first, further)
+        written = write_table(rows.select(*others, states.alias("states")), work_dir(df.sparkSession, "trace"))
+        own = written.select(*others, F.posexplode("states").alias("step", "state"))
+        own = own.where("step > 0" if taken else "true").withColumn("step", F.col("step") + taken)
+        found = own if found is None else found.unionByName(own)
+        taken += size
+        rows = written.where(F.size("states") > size).select(*others, last(F.col("states")).alias("state"))
+        rows = rows.where(condition(F.col("state"))) if taken <= max_steps else rows
+        if rows.isEmpty():
+            return found
+        if taken > max_steps:
+            raise RuntimeError(f"iteration did not finish within {max_steps} steps")

@@ -11,9 +11,13 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from rivulet.operators.rolling import RANGE, ROWS_PER_RANGE, in_ranges
 
 
 def _clean(v):
@@ -107,3 +111,53 @@ def ordered_fold(
 
     staged = df.select(*cols).repartition(key).sortWithinPartitions(key, order)
     return staged.mapInPandas(fold, out_schema)
+
+
+def _folded(add: Callable[[Any, Any], Any], group: list[str], out: pa.Schema) -> Callable:
+    """Fold the sorted rows of each ``group`` into one; the last column goes to ``add``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = acc = None
+        for batch in batches:
+            done, items = [], batch.column(batch.num_columns - 1).to_pylist()
+            for own, item in zip(zip(*(batch.column(name).to_pylist() for name in group)), items):
+                if own != now:
+                    if now is not None:
+                        done.append((*now, acc))
+                    now, acc = own, None
+                acc = add(acc, item)
+            yield pa.RecordBatch.from_pylist([dict(zip(out.names, row)) for row in done], schema=out)
+        if now is not None:
+            yield pa.RecordBatch.from_pylist([dict(zip(out.names, (*now, acc)))], schema=out)
+
+    return run
+
+
+def fold_in_parts(
+    df: DataFrame,
+    key: str,
+    order: str,
+    record: Column,
+    add: Callable[[Any, Any], Any],
+    join: Callable[[Any, Any], Any],
+    acc_type: str,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """Final fold of each key's records in ``order``, with long keys folded in parts side by side.
+
+    ``add(acc, record)`` adds a record, a dictionary of the struct's fields, to a result; the first
+    ``acc`` is None. ``join(left, right)`` joins the results of neighbouring stretches of records and
+    must give what folding both at once would. Results are dictionaries of the struct ``acc_type``.
+    The order is cut into ranges, so a key with a third of all rows is spread over many tasks.
+    Returns the key and ``acc``.
+    """
+    ranged = in_ranges(df.select(F.col(key), F.col(order).alias("__order"), record.alias("__record")), "__order", rows_per_range)
+    key_type = df.select(key).schema[0].dataType
+
+    def fold(rows: DataFrame, group: list[str], place: str, item: str, function: Callable) -> DataFrame:
+        types = {key: key_type, RANGE: T.IntegerType()}
+        schema = T.StructType([*(T.StructField(x, types[x]) for x in group), T.StructField("acc", T.DataType.fromDDL(acc_type))])
+        ordered = rows.repartition(*group).sortWithinPartitions(*group, place).select(*group, item)
+        return ordered.mapInArrow(_folded(function, group, to_arrow_schema(schema)), schema)
+
+    parts = fold(ranged, [key, RANGE], "__order", "__record", add)
+    return fold(parts, [key], RANGE, "acc", lambda acc, part: part if acc is None else join(acc, part))

@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.cipher import check_password, decrypt_col, encrypt_col, recode_col, roundtrip_col
+from rivulet.functions.cipher import (
+    check_password, decrypt_bytes_col, decrypt_col, encrypt_col, recode_col, roundtrip_col, seal, unseal,
+)
 from rivulet.functions.text import upper_case
 from rivulet.operators.sharding import shard_balance, with_shard
 from rivulet.operators.words import word_count
@@ -24,6 +26,8 @@ PASSWORD = "nightly7Q-ledger"
 
 NEXT_PASSWORD = "copper4W-ledger"
 
+ARCHIVE_KEY = "quartz7N-archive-key-for-ledgers"
+
 
 def _cipher_lines(spark, tables_dir):
     return read_table(spark, tables_dir, "cipher_lines")
@@ -106,6 +110,26 @@ def rotate_cipher_password(
     return table
 
 
+def migrate_cipher_files(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, password: str = PASSWORD, key: str = ARCHIVE_KEY,
+) -> DataFrame:
+    """The encrypted lines under authenticated encryption, so that changed or damaged ones are noticed.
+
+    ``table`` below ``out_dir`` has the new ciphers and ``rejects`` the lines that do not
+    decrypt. The written table is read back and compared with the old lines.
+    """
+    out = out_dir or work_dir(spark, "migrate_cipher_files")
+    plain = _cipher_lines(spark, tables_dir).withColumn("plain", decrypt_bytes_col("value", password))
+    moved = plain.select("file_path", "line_no", "value", seal("plain", key).alias("cipher"), F.col("plain").isNotNull().alias("ok"))
+    moved = write_table(moved, f"{out}/moved")  # a cipher differs each time it is computed
+    table = write_table(moved.select("file_path", "line_no", "cipher", "ok"), f"{out}/table")
+    write_table(moved.where(~F.col("ok")).select("file_path", "line_no", "value"), f"{out}/rejects")
+    both = moved.select("file_path", "line_no", "value").join(table, ["file_path", "line_no"], "full")
+    if not both.where(~unseal("cipher", key).eqNullSafe(decrypt_bytes_col("value", password))).isEmpty():
+        raise RuntimeError(f"lines in {out}/table differ from the old ones")
+    return table
+
+
 def encrypted_file_scan(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     password: str = PASSWORD, copies: int = 2,

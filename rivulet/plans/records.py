@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import decode_utf8
+from rivulet.operators.iterate import trace
 from rivulet.operators.records import deplete, parse_feed, parse_pairs, user_text
 from rivulet.operators.sharding import tag_with_task
 from rivulet.operators.words import word_count
 from rivulet.session import work_dir
-from rivulet.sources.sinks import topic_records, write_split
+from rivulet.sources.sinks import publish, topic_records, write_split
 from rivulet.sources.tables import read_table
 
 STOCK_DELIMITER = "，"  # full-width comma
@@ -143,33 +145,64 @@ def feed_delay_by_hour(spark: SparkSession, tables_dir: str, topic: str = "feed"
     sent = parse_feed(
         _topic(spark, tables_dir, topic).select("partition", "timestamp", decode_utf8("value").alias("text")), "text"
     ).filter(F.col("reason").isNull())
-    delays = sent.select(
-        F.date_trunc("hour", "timestamp").alias("hour"),
-        "partition",
-        (F.unix_millis("timestamp") - F.col("sent_ms")).alias("ms"),
+    hour = F.timestamp_seconds(F.unix_seconds("timestamp") - F.pmod(F.unix_seconds("timestamp"), F.lit(3600)))
+    # Records are counted by delay first, so a busy hour is not sorted record by record.
+    delays = sent.groupBy(
+        hour.alias("hour"), "partition", (F.unix_millis("timestamp") - F.col("sent_ms")).alias("ms")
+    ).agg(F.count("*").alias("n"))
+    own = Window.partitionBy("hour", "partition")
+    ranked = delays.select(
+        "*", F.sum("n").over(own).alias("all"), F.sum("n").over(own.orderBy("ms")).alias("up_to")
     )
-    return delays.groupBy("hour", "partition").agg(
-        F.count("*").alias("n_records"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").cast("bigint").alias("p50_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY ms)").cast("bigint").alias("p99_ms"),
-        F.max("ms").alias("max_ms"),
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * percent, F.col("ms"))).alias(f"p{percent}_ms")
+
+    return ranked.groupBy("hour", "partition").agg(
+        F.sum("n").alias("n_records"), reached(50), reached(99), F.max("ms").alias("max_ms")
     )
 
 
-def topic_write(
-    spark: SparkSession, tables_dir: str, topic: str = "lines", brokers: str | None = None
+def topic_messages(spark: SparkSession, tables_dir: str, topic: str = "lines") -> DataFrame:
+    """Every text line as one keyless message for ``topic``."""
+    return topic_records(read_table(spark, tables_dir, "text_lines"), topic)
+
+
+def topic_write(spark: SparkSession, tables_dir: str, brokers: str, topic: str = "lines") -> DataFrame:
+    """Publish every text line as one keyless message; returns the messages once they are handed over.
+
+    Acknowledged by all replicas, with one retry and batches of 16384 bytes.
+    """
+    messages = topic_messages(spark, tables_dir, topic)
+    publish(messages, brokers)
+    return messages
+
+
+def stock_forecast(
+    spark: SparkSession, tables_dir: str, daily_sales: Callable[[Column], Column] | None = None,
+    goes_on: Callable[[Column], Column] | None = None, max_days: int = 10_000,
 ) -> DataFrame:
-    """Every text line as one keyless message for ``topic``.
+    """Every item's stock day by day until it has run down.
 
-    With ``brokers`` the records are published (acks=all, one retry,
-    16384-byte batches) before the records are returned.
+    ``daily_sales`` gives a day's sales from the stock before it, by default a tenth of
+    it and at least 10; ``goes_on`` tells whether there is a next day, by default while more than 10 are left.
     """
-    records = topic_records(read_table(spark, tables_dir, "text_lines"), topic)
-    if brokers:
-        from rivulet.sources.sinks import publish
+    daily_sales = daily_sales or (lambda stock: F.greatest(F.lit(10), F.floor(stock.cast("decimal(19,0)") / 10).cast("bigint")))
+    goes_on = goes_on or (lambda stock: stock > 10)
+    parsed = parse_pairs(
+        read_table(spark, tables_dir, "stock_lines"), delimiter=STOCK_DELIMITER, text_name="item", int_name="quantity"
+    )
+    stocks = parsed.where(F.col("reason").isNull()).groupBy("item").agg(F.sum("quantity").alias("stock"))
+
+    def next_day(day: Column) -> Column:
+        sold = daily_sales(day["stock"])
+        return F.struct(sold.alias("sold"), (day["stock"] - sold).alias("stock"))
 
-        publish(records, brokers)
-    return records
+    days = trace(
+        stocks.select("item", F.struct(F.lit(0).alias("sold"), "stock").alias("state")), "struct<sold: bigint, stock: bigint>",
+        next_day, lambda day: goes_on(day["stock"]), max_days,
+    )
+    return days.select("item", F.col("step").alias("day"), "state.sold", "state.stock")
 
 
 # ---------------------------------------------------------------------------

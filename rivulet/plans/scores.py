@@ -18,7 +18,7 @@ from rivulet.functions.text import java_text, utf16_length
 from rivulet.operators.rolling import (
     ROWS_PER_RANGE, ArgMax, ArgMin, Concat, Count, First, Max, Min, Sum, final_concat, running,
 )
-from rivulet.operators.udf import ordered_fold
+from rivulet.operators.udf import fold_in_parts, ordered_fold
 from rivulet.operators.words import tuple_text
 from rivulet.session import work_dir
 from rivulet.sources.sinks import write_labelled, write_lines, write_table
@@ -216,6 +216,46 @@ def user_fold(
     )
 
 
+RISE = "struct<length: bigint, first_seq: bigint, last_seq: bigint, first_score: bigint, last_score: bigint>"
+
+
+def _joined_rises(left: dict, right: dict) -> dict:
+    """The longest rise over two neighbouring stretches, with the rises at both of their outer ends."""
+    end, start = left["tail"], right["head"]
+    rises = [left["best"], right["best"]]
+    head, tail = left["head"], right["tail"]
+    if end["last_score"] < start["first_score"]:
+        through = {**start, "length": end["length"] + start["length"], "first_seq": end["first_seq"], "first_score": end["first_score"]}
+        rises.append(through)
+        head = through if head == end else head  # a stretch that rises all along has one rise
+        tail = through if tail == start else tail
+    return {"head": head, "tail": tail, "best": max(rises, key=lambda rise: (rise["length"], -rise["first_seq"]))}
+
+
+def _with_score(acc: dict | None, record: dict) -> dict:
+    seq, score = record["seq"], record["score"]
+    alone = {"length": 1, "first_seq": seq, "last_seq": seq, "first_score": score, "last_score": score}
+    one = {"head": alone, "tail": alone, "best": alone}
+    return one if acc is None else _joined_rises(acc, one)
+
+
+def longest_score_rise(spark: SparkSession, tables_dir: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Each name's longest run of records with rising scores; the earliest of equally long ones.
+
+    Records without a score neither count nor interrupt a run.
+    """
+    scores = read_table(spark, tables_dir, "score_records").where(F.col("score").isNotNull())
+    found = fold_in_parts(
+        scores, "name", "seq", F.struct("seq", "score"), _with_score, _joined_rises,
+        f"struct<head: {RISE}, tail: {RISE}, best: {RISE}>", rows_per_range,
+    )
+    best = F.col("acc.best")
+    return found.select(
+        "name", best["length"].alias("length"), best["first_seq"].alias("first_seq"), best["last_seq"].alias("last_seq"),
+        (best["last_score"] - best["first_score"]).alias("gain"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The result as DuckDB SQL, over the tables registered as views by name
 # ---------------------------------------------------------------------------

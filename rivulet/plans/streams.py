@@ -246,8 +246,8 @@ def stream_topic_archive(
     """Every message of all topics once, in one subfolder per topic and day.
 
     A producer that retries writes a message again with the same key, value and
-    timestamp; the record with the smallest offset is kept. Copies share their
-    day, so each micro-batch is compared only with the days that occur in it.
+    timestamp; the record with the smallest offset is kept. Copies share their topic and
+    day, so each micro-batch is compared only with the folders of its own.
     """
     if records is None:
         records = read_table_stream(spark, tables_dir, "topic_records", max_files_per_trigger)
@@ -261,8 +261,9 @@ def stream_topic_archive(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.groupBy(*message).agg(F.min("offset").alias("offset")).withColumn("day", utc_date("timestamp"))
+        new = write_table(new, f"{cp}/batch")
         if batch_id:
-            old = read_sink(batch.sparkSession, out, schema).where(F.col("batch") < batch_id)
+            old = in_folders_of(read_sink(batch.sparkSession, out, schema).where(F.col("batch") < batch_id), new)
             same = [new[name] == old[name] for name in ("topic", "day", "partition", "timestamp")]
             same += [new[name].eqNullSafe(old[name]) for name in ("key", "value")]
             new = new.join(old, same, "left_anti")
@@ -272,6 +273,17 @@ def stream_topic_archive(
     return read_sink(spark, out, schema).select("topic", "partition", "offset", "key", "value", "timestamp", "day")
 
 
+def in_folders_of(archive: DataFrame, batch: DataFrame) -> DataFrame:
+    """The archive's rows of the topics and days in ``batch``, given as constants so that other folders are not read."""
+    days: dict[str, list] = {}
+    for row in batch.select("topic", "day").distinct().collect():  # one row per folder
+        days.setdefault(row["topic"], []).append(row["day"])
+    wanted = F.lit(False)
+    for topic, own in sorted(days.items()):
+        wanted = wanted | ((F.col("topic") == topic) & F.col("day").isin(own))
+    return archive.where(wanted)
+
+
 # ---------------------------------------------------------------------------
 # Running aggregates
 # ---------------------------------------------------------------------------

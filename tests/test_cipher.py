@@ -1,3 +1,4 @@
+import base64
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,30 @@ def test_rotated_files_decrypt_under_the_new_password(spark, tiny, scratch):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, before.collect()))
     files = spark.read.text(f"{scratch}/files")
     assert files.count() == rows.count()
+
+
+def test_migrated_lines_are_authenticated(spark, tiny, scratch):
+    from rivulet.functions.cipher import decrypt_bytes_col, seal, unseal
+    from rivulet.plans import cipher
+
+    table = cipher.migrate_cipher_files(spark, tiny, scratch)
+    old = spark.read.parquet(f"{tiny}/cipher_lines.parquet").withColumn("plain", decrypt_bytes_col("value", cipher.PASSWORD))
+    rows = table.join(old, ["file_path", "line_no"]).select("*", unseal("cipher", cipher.ARCHIVE_KEY).alias("back")).collect()
+    assert len(rows) == old.count() == table.count()
+    assert all(row.back == row.plain and row.ok == (row.plain is not None) == (row.cipher is not None) for row in rows)
+    ciphers = [row.cipher for row in rows if row.ok]
+    assert len(set(ciphers)) == len(ciphers) > 0 and not any("\n" in x or "\r" in x for x in ciphers)
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rejects.columns == ["file_path", "line_no", "value"] and rejects.count() == len(rows) - len(ciphers) > 0
+    # Every changed byte is noticed.
+    data = spark.createDataFrame([("line",), ("",)], "text string").select(
+        seal(F.col("text").cast("binary"), cipher.ARCHIVE_KEY).alias("c")).collect()
+    changed = []
+    for row in data:
+        raw = base64.b64decode(row.c)
+        assert len(raw) in (12 + 4 + 16, 12 + 16)
+        changed += [base64.b64encode(raw[:i] + bytes([raw[i] ^ 1]) + raw[i + 1 :]).decode() for i in range(len(raw))]
+    opened = spark.createDataFrame([(x,) for x in changed], "c string").select(unseal("c", cipher.ARCHIVE_KEY)).collect()
+    assert all(row[0] is None for row in opened)
+    with pytest.raises(ValueError):
+        cipher.migrate_cipher_files(spark, tiny, key="short")

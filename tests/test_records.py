@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.iterate import iterate
@@ -82,3 +83,51 @@ def test_feed_delays(spark, tiny):
         own = sorted(delays[int(r.hour.replace(tzinfo=__import__("datetime").UTC).timestamp()) // 3600, r.partition])
         assert (r.n_records, r.max_ms) == (len(own), own[-1])
         assert (r.p50_ms, r.p99_ms) == (own[-(-len(own) // 2) - 1], own[-(-99 * len(own) // 100) - 1])
+
+
+def test_feed_delays_in_any_time_zone_and_size(spark, tiny, scratch):
+    from rivulet.plans import records
+
+    # Made-up messages: one has a delay that a double cannot hold.
+    rows = [("feed", 0, i, f"x{i},{ms}".encode(), at) for i, (ms, at) in enumerate(
+        [(-1, 1), (5, 1000), (2**60 + 1, 1_772_410_000), (17, 1_772_411_000), (9, 1_772_413_500)])]
+    table = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, at long")
+    table.selectExpr("topic", "partition", "offset", "cast(null as binary) as key", "value", "timestamp_seconds(at) as timestamp",
+                     "0 as timestampType").write.parquet(f"{scratch}/topic_records.parquet")
+    found = {}
+    for zone in ("UTC", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            for folder in (tiny, scratch):
+                hours = records.feed_delay_by_hour(spark, folder).withColumn("hour", F.unix_seconds("hour"))
+                found[zone, folder] = sorted(map(tuple, hours.collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for folder in (tiny, scratch):
+        assert found["UTC", folder] == found["Asia/Kolkata", folder]
+    low, high = 1_772_410_000_000 - (2**60 + 1), 1_772_411_000_000 - 17
+    assert (1_772_409_600, 0, 2, low, high, high) in found["UTC", scratch]
+
+
+def test_publishing_needs_brokers_and_sets_the_producer(spark, tiny):
+    from rivulet.plans import records
+    from rivulet.sources import sinks
+
+    with pytest.raises(ValueError):
+        records.topic_write(spark, tiny, "")
+
+    class Writer(dict):  # stands in for Spark's writer: no broker is at hand
+        def format(self, name):
+            return self.option("format", name)
+
+        def option(self, name, value):
+            self[name] = value
+            return self
+
+        def save(self):
+            self["saved"] = True
+
+    writer = Writer()
+    sinks.publish(type("Messages", (), {"write": writer})(), "host:9092")
+    assert writer == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "kafka.acks": "all", "kafka.retries": "1",
+                      "kafka.batch.size": "16384", "saved": True}

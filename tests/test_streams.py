@@ -1,4 +1,5 @@
 import os
+import re
 import time
 
 import pyarrow.parquet as pq
@@ -130,6 +131,15 @@ def test_archive_keeps_one_copy_of_each_message_across_restart(spark, tiny, scra
         read_table(spark, tiny, "topic_records").count() - len(found))
 
 
+def test_archive_is_read_by_folder(spark, tiny, scratch):
+    found = streams.stream_topic_archive(spark, tiny, f"{scratch}/out", f"{scratch}/cp")
+    batch = found.where("topic = 'users'").orderBy("offset").limit(1)
+    archive = spark.read.parquet(f"{scratch}/out")
+    plan = streams.in_folders_of(archive, batch)._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]
+    assert "users" in filters and "feed" not in filters and "day" in filters
+
+
 def test_user_table_has_the_latest_line_in_any_order_of_arrival(spark, tiny, scratch):
     tables = os.path.join(scratch, "tables")
     paths = _stage_in_order(tiny, tables, "user_lines", [("line_id", "descending")], 3)
