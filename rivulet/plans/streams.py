@@ -24,12 +24,14 @@ from rivulet.functions.text import decode_utf8, upper_case, utc_date, utf16_leng
 from rivulet.operators.records import deplete, parse_pairs, user_text
 from rivulet.operators.rolling import TOTALS_KEY, Concat, Sum, continued, in_ranges
 from rivulet.operators.sharding import with_shard
+from rivulet.operators.udf import ordered_fold
 from rivulet.operators.words import counted_on, tuple_text, word_count
 from rivulet.plans.cipher import PASSWORD, tag_shard
 from rivulet.plans.records import STOCK_DELIMITER
 from rivulet.plans.scores import NAMED_AGGS, labelled
 from rivulet.sources.sinks import write_lines, write_table
 from rivulet.sources.tables import read_table_stream
+from rivulet.sources.text_files import number_lines, text_folder_stream, without_carriage_return
 from rivulet.streaming.changing import ChangingTable, touched
 from rivulet.streaming.runner import (
     finish, idempotent_batch_writer, read_sink, start_foreach_batch, start_to_files,
@@ -184,6 +186,49 @@ def stream_sharded_encrypted_scan(
     return _to_files(spark, "stream_sharded_encrypted_scan", rows, out_dir, checkpoint)
 
 
+def _numbered_files(spark, job, folder, line_sep, finished, schema, out_dir, checkpoint, max_files_per_trigger):
+    """Lines of arriving files, numbered file by file; ``finished`` turns them into the rows to append."""
+    out, cp = stream_locations(spark, job, out_dir, checkpoint)
+    to_table = idempotent_batch_writer(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        to_table(finished(number_lines(batch, folder, f"{cp}/batch")), batch_id)
+
+    finish(start_foreach_batch(text_folder_stream(spark, folder, line_sep, max_files_per_trigger), write, cp))
+    return read_sink(spark, out, f"{schema}, batch bigint").drop("batch")
+
+
+def stream_text_files(
+    spark: SparkSession, folder: str, out_dir: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append every line of each text file that appears below ``folder``, as ``scan_text_folder`` gives it.
+
+    Files must appear whole and stay as they are.
+    """
+    return _numbered_files(
+        spark, "stream_text_files", folder, "\n", lambda lines: lines.withColumn("value", without_carriage_return("value")),
+        "file_path string, line_no bigint, value string", out_dir, checkpoint, max_files_per_trigger,
+    )
+
+
+def stream_encrypted_files(
+    spark: SparkSession, folder: str, password: str = PASSWORD, out_dir: str | None = None,
+    checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Decrypt every line of each encrypted line file that appears below ``folder``; failures keep their text."""
+    check_password(password)
+
+    def decrypted(lines: DataFrame) -> DataFrame:
+        found = lines.withColumn("__d", decrypt_col("value", password))
+        return found.select("file_path", "line_no", F.col("__d.plain").alias("plain"), F.col("__d.ok").alias("ok"))
+
+    return _numbered_files(
+        spark, "stream_encrypted_files", folder, None, decrypted,
+        "file_path string, line_no bigint, plain string, ok boolean", out_dir, checkpoint, max_files_per_trigger,
+    )
+
+
 # ---------------------------------------------------------------------------
 # Topic streams
 # ---------------------------------------------------------------------------
@@ -387,6 +432,42 @@ def stream_rolling_concat_by_length(
     )
 
 
+def smoothed(acc: float, score: float) -> float:
+    """Half-way from the value so far to the next score."""
+    return (acc + score) / 2
+
+
+def stream_user_fold(
+    spark: SparkSession, tables_dir: str, fn: Callable[[float, float], float] = smoothed,
+    out_dir: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Fold each name's scores with ``fn`` while records stream in, one updated value per record.
+
+    ``fn`` takes the value so far and the next score. A name's first score passes
+    through; records without a score leave the value as it is. Of each name only that
+    value is kept between micro-batches, and a task reads a name's records one after another.
+    """
+    out, cp = stream_locations(spark, "stream_user_fold", out_dir, checkpoint)
+    values, to_table = ChangingTable(f"{cp}/values", "name"), idempotent_batch_writer(out)
+
+    def step(acc: float | None, score: float | None) -> float | None:
+        return acc if score is None else score if acc is None else fn(acc, score)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("seq", "name", F.col("score").cast("double").alias("value"))
+        earlier = values.before(batch.sparkSession, batch_id)
+        if earlier is not None:  # a name's value so far stands before its new records
+            kept = touched(earlier, batch, "name").select(F.lit(None).cast("bigint").alias("seq"), "name", F.col("acc").alias("value"))
+            rows = rows.unionByName(kept)
+        folded = ordered_fold(rows, "name", "seq", "value", step, T.DoubleType(), keep=["seq", "name"])
+        folded = write_table(folded.where("seq is not null"), f"{cp}/folded")
+        to_table(folded, batch_id)
+        values.write(folded.groupBy("name").agg(F.max_by(F.struct("acc"), "seq").alias("last")).select("name", "last.acc"), batch_id)
+
+    finish(start_foreach_batch(_score_stream(spark, tables_dir, max_files_per_trigger), write, cp))
+    return read_sink(spark, out, "seq bigint, name string, acc double, batch bigint").drop("batch")
+
+
 def _line_word_counts(spark, job, tables_dir, drop_empty, out_dir, checkpoint, max_files_per_trigger):
     def advance(batch, earlier):
         return counted_on(batch, earlier, order=["line_id"], drop_empty=drop_empty)
