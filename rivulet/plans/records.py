@@ -110,6 +110,19 @@ def topic_duplicate_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def topic_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of every key of a topic's partition, as a compacted topic keeps it.
+
+    The record with the largest offset counts; a key whose current value is null is
+    deleted. Records without a key are left out. ``n_records`` counts all records of the key.
+    """
+    keyed = read_table(spark, tables_dir, "topic_records").where(F.col("key").isNotNull())
+    current = keyed.groupBy("topic", "partition", "key").agg(
+        F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("current"), F.count("*").alias("n_records")
+    )
+    return current.where(F.col("current.value").isNotNull()).select("topic", "partition", "key", "current.*", "n_records")
+
+
 def topic_parse_user_records(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, topic: str = "users"
 ) -> DataFrame:
@@ -262,3 +275,14 @@ TOPIC_DUPLICATE_VALUES_SQL = """
 SELECT topic, partition, key, value, timestamp, count(*) AS copies, min("offset") AS first_offset
 FROM topic_records GROUP BY topic, partition, key, value, timestamp HAVING count(*) >= 2
 """
+
+TOPIC_COMPACT_SQL = """
+WITH ranked AS (
+  SELECT topic, partition, key, "offset", value, timestamp,
+         count(*) OVER (PARTITION BY topic, partition, key) AS n_records,
+         row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS age
+  FROM topic_records WHERE key IS NOT NULL
+)
+SELECT topic, partition, key, "offset", value, timestamp, n_records
+FROM ranked WHERE age = 1 AND value IS NOT NULL
+"""
