@@ -4,14 +4,15 @@ import re
 
 import pytest
 
-from rivulet.plans import records, scores, text
+from rivulet.plans import files, records, scores, text
 
 NATIVE_JOBS = [
     text.tokenize, text.word_count_by_file, text.word_count_by_source, text.count_by_utf16_length,
     text.running_word_count, text.upper_lines, scores.grouped_sum, scores.rolling_sum,
     scores.rolling_max_by, scores.rolling_concat, scores.final_aggregates,
     scores.rolling_concat_by_length, records.parse_user_records, records.topic_word_count,
-    records.topic_duplicate_values,
+    records.topic_duplicate_values, records.topic_compact, files.word_index, files.file_keywords,
+    files.file_delivery_audit,
 ]
 
 
@@ -42,3 +43,9 @@ def test_scans_are_pruned_and_filtered(spark, tiny):
     assert re.search(r"ReadSchema: struct<topic:string,value:binary>", plan)
     plan = _plan(scores.grouped_sum(spark, tiny))
     assert "ReadSchema: struct<name:string,score:int>" in plan
+
+
+def test_audit_shuffles_digests_and_keywords_are_cut_before_the_shuffle(spark, tiny):
+    plan = _plan(files.file_delivery_audit(spark, tiny))
+    assert not re.search(r"Exchange .*\bvalue#", plan) and plan.count("Exchange") == 3
+    assert _plan(files.file_keywords(spark, tiny)).count("WindowGroupLimit") == 2
