@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     not matter. Nodes without a link to another node are left out. Rounds of
     joins hang each node's larger neighbours, then all its smaller ones, on its
     smallest neighbour until only stars remain. A node's neighbours are never
-    gathered in one row or task.
+    gathered in one row or task. Links compress well, so a small file may hold millions;
+    the joins are merges, which never bring one side to the driver.
     """
     pair = (F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = saved(links.where("a <> b").select(*pair).distinct(), "links")
@@ -28,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = both.join(lowest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         larger = larger.where("a <> b").distinct()
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a")
+        smaller = larger.join(lowest.hint("merge"), "a")
         links = saved(
             smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(lowest.select("a", "low"))

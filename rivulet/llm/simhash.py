@@ -86,7 +86,7 @@ def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= max_bits
     )
     same_list = (F.col("l.positions") == F.col("r.positions")) & (F.col("l.shared") == F.col("r.shared"))
-    return left.join(right, same_list & close).select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).distinct()
+    return left.join(right.hint("merge"), same_list & close).select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -111,12 +111,13 @@ def near_duplicates(
     )
     groups = saved(rows.groupBy("bits").agg(F.min("id").alias("first_id")), "fingerprint_groups")
     components = connected_components(close_pairs(groups.select("bits"), max_bits))
-    linked = groups.join(components, groups["bits"] == components["node"], "left").select(
+    # All of these grow with the documents, so none is broadcast by way of the driver.
+    linked = groups.join(components.hint("merge"), groups["bits"] == components["node"], "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component")
     )
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = linked.join(lowest, "component").select("bits", "component_id", "component")
-    return rows.join(found, "bits").select(F.col("id").alias(id_column), "bits", "component_id", "component")
+    found = linked.join(lowest.hint("merge"), "component").select("bits", "component_id", "component")
+    return rows.join(found.hint("merge"), "bits").select(F.col("id").alias(id_column), "bits", "component_id", "component")
 
 
 def without_near_duplicates(

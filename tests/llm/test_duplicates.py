@@ -164,3 +164,9 @@ def test_no_documents(spark):
     assert exact_dedup.exact_duplicates(docs).collect() == []
     assert simhash.near_duplicates(docs, shingle_words=3, max_bits=2).collect() == []
     assert mixing.mix(docs, word_count("text"), weights=(1.0,), share=1.5, max_epochs=2.0).collect() == []
+
+
+def test_near_duplicates_bring_no_table_to_the_driver(spark):
+    docs = frame(spark, [(0, "a b c"), (1, "a b c"), (2, "d e f")])
+    plan = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
