@@ -49,3 +49,9 @@ def test_audit_shuffles_digests_and_keywords_are_cut_before_the_shuffle(spark, t
     plan = _plan(files.file_delivery_audit(spark, tiny))
     assert not re.search(r"Exchange .*\bvalue#", plan) and plan.count("Exchange") == 3
     assert _plan(files.file_keywords(spark, tiny)).count("WindowGroupLimit") == 2
+
+
+def test_running_lists_are_cut_after_the_last_shuffle(spark, tiny):
+    for job in (scores.rolling_concat,):
+        plan = _plan(job(spark, tiny))
+        assert not re.search(r"collect_list\(.*windowspecdefinition", plan), job.__name__
