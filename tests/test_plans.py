@@ -52,6 +52,6 @@ def test_audit_shuffles_digests_and_keywords_are_cut_before_the_shuffle(spark, t
 
 
 def test_running_lists_are_cut_after_the_last_shuffle(spark, tiny):
-    for job in (scores.rolling_concat,):
+    for job in (scores.rolling_concat, scores.rolling_concat_by_length):
         plan = _plan(job(spark, tiny))
         assert not re.search(r"collect_list\(.*windowspecdefinition", plan), job.__name__
