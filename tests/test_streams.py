@@ -74,6 +74,8 @@ def test_fan_out_and_concat_streams_equal_batch(spark, tiny, scratch):
     concat = streams.stream_rolling_concat_by_length(
         spark, tables, os.path.join(scratch, "cat"), os.path.join(scratch, "cat_cp"), max_files_per_trigger=1)
     assert _rows(concat) == _rows(scores.rolling_concat_by_length(spark, tiny))
+    # A list for every record would make the sink grow with the square of the records.
+    assert "acc" not in spark.read.parquet(os.path.join(scratch, "cat")).columns
 
 
 def test_word_streams_equal_batch_across_restart(spark, tiny, scratch):
