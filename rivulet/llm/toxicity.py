@@ -37,6 +37,9 @@ TASK_TEXTS = 4_000
 #: Texts of one step of descent.
 STEP_TEXTS = 32
 
+#: Bits of the filter for ids with a label: 4 MB.
+ID_SLOTS = 1 << 25
+
 _POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, dtype=np.uint64))
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -283,6 +286,24 @@ def _calibrate(net: Network, held: DataFrame) -> None:
             net.thresholds[language] = threshold(among, offset)
 
 
+def _may_match(documents: DataFrame, known: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` occurs in ``known``, and a few others.
+
+    A bitmap of hashed ids decides. Its size is fixed, so it can be sent to every
+    executor; the more ids there are, the more other documents it lets through.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS)) + 1  # bitmaps count from 1
+    bitmaps = (
+        known.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
+        .repartition("bucket")  # ids are smaller to move than partial bitmaps
+        .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+    bit = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.bitmap_bucket_number(slot) == F.col("bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return documents.join(F.broadcast(bitmaps), found, "left_semi")
+
+
 def fit(documents: DataFrame, labels: DataFrame, *, calibrated: int = 5, rounds: int = 6) -> Network:
     """Train on documents of ``doc_id``, ``text`` and ``lang`` with labels of ``doc_id`` and ``label`` (0 or 1).
 
@@ -292,13 +313,16 @@ def fit(documents: DataFrame, labels: DataFrame, *, calibrated: int = 5, rounds:
     that 0.5 is the best threshold over all languages, and ``thresholds`` for each language that
     has both labels among them.
     """
-    # As a table of its own, a small one is broadcast and texts are not shuffled.
+    own_id = F.col("doc_id").try_cast(documents.schema["doc_id"].dataType)  # equal ids of two types have different hashes
     known = saved(
-        labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label")), "known_labels"
+        labels.where(F.col("label").isin(0, 1)).select(own_id.alias("doc_id"), F.col("label").cast("int").alias("label")),
+        "known_labels",
     )
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("lang").alias("language"))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(calibrated)) == 0
-    rows = saved(texts.join(known, "doc_id").select("text", "language", "label", held.alias("held")), "labelled_texts")
+    # Only texts that may have a label are shuffled, and by the same plan for any number of labels.
+    labelled = _may_match(texts, known).join(known.hint("merge"), "doc_id")
+    rows = saved(labelled.select("text", "language", "label", held.alias("held")), "labelled_texts")
     learned = rows.where("not held").select("text", "label")
 
     counts = learned.mapInArrow(_count, "row int, clean bigint, toxic bigint").groupBy("row")
