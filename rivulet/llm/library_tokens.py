@@ -25,7 +25,7 @@ WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE = frozenset(chr(i) for i in range(0x3001) if re.match(f"[{WHITE_SPACE}]", chr(i)))
 
 #: Visible characters with the white space before them.
-STRETCH = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+STRETCH = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
 
 #: New stretches that are encoded as one text.
 JOINED = 500
@@ -72,7 +72,7 @@ class LibraryEncoder:
             self.known.update(zip(stretches, map(data.__getitem__, map(slice, [0, *ends], ends))))
             self.used += len(data)
         self.known.update(zip(single, [ids.tobytes() for ids in self._encode(single)]))
-        self.used += sum(ENTRY_BYTES + len(x) for x in (*whole, *single))
+        self.used += ENTRY_BYTES * (len(whole) + len(single)) + sum(map(len, whole)) + sum(map(len, single))
 
     def __call__(self, texts: list[str]) -> pa.StructArray:
         cut = [STRETCH.findall(text) for text in texts]

@@ -39,18 +39,17 @@ def pack(ids: np.ndarray) -> np.ndarray:
     padded = np.zeros(size + longest, dtype=np.uint64)
     padded[:size] = ids
     bits = np.zeros(len(padded), dtype=np.uint8)
-    for width in range(32):
-        bits[:size] += ids >= 1 << width
+    bits[:size] = np.frexp(ids.astype(np.float64))[1]  # exact: a double holds every 32-bit id
     choice, widest, seen = np.zeros(size, dtype=np.uint8), bits, 1
     for selector, (count, width) in enumerate(PACKINGS[1:], start=1):  # the last that fits takes the most ids
         # The widest of the next ``count`` ids, from two overlapping stretches of ``seen`` ids.
         widest = np.maximum(widest[: len(widest) + seen - count], widest[count - seen :])
         seen = count
         np.maximum(choice, (widest[:size] <= width) * np.uint8(selector), out=choice)
-    steps, starts, place = COUNTS[choice].tolist(), [], 0
+    selector_at, counts, starts, place = choice.tobytes(), COUNTS.tolist(), [], 0
     while place < size:
         starts.append(place)
-        place += steps[place]
+        place += counts[selector_at[place]]
     starts = np.array(starts, dtype=np.int64)
     selectors = choice[starts]
     words = selectors.astype(np.uint64) << np.uint64(60)

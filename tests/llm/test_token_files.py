@@ -25,6 +25,15 @@ def test_packed_ids_are_restored():
             assert len(words) <= size
 
 
+def test_ids_at_the_edge_of_every_width():
+    edges = [value for width in range(1, 33) for value in (2**width - 1, 2 ** (width - 1))]
+    for value in edges:
+        ids = np.full(7, value, dtype=np.uint32)
+        assert (token_files.unpack(token_files.pack(ids), 7) == ids).all()
+    ids = np.array(edges, dtype=np.uint32)
+    assert (token_files.unpack(token_files.pack(ids), len(ids)) == ids).all()
+
+
 def test_small_ids_share_words():
     assert len(token_files.pack(np.full(1200, 0, dtype=np.uint32))) == 5
     assert len(token_files.pack(np.full(1200, 32_767, dtype=np.uint32))) == 300
