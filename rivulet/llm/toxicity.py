@@ -318,10 +318,14 @@ def fit(documents: DataFrame, labels: DataFrame, *, calibrated: int = 5, rounds:
         labels.where(F.col("label").isin(0, 1)).select(own_id.alias("doc_id"), F.col("label").cast("int").alias("label")),
         "known_labels",
     )
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("lang").alias("language"))
+    texts = documents.select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("lang").alias("language"),
+        F.monotonically_increasing_id().alias("place"),
+    )
     held = F.pmod(F.xxhash64("doc_id"), F.lit(calibrated)) == 0
     # Only texts that may have a label are shuffled, and by the same plan for any number of labels.
-    labelled = _may_match(texts, known).join(known.hint("merge"), "doc_id")
+    # Training goes through them in the documents' order.
+    labelled = _may_match(texts, known).join(known.hint("merge"), "doc_id").sortWithinPartitions("place")
     rows = saved(labelled.select("text", "language", "label", held.alias("held")), "labelled_texts")
     learned = rows.where("not held").select("text", "label")
 
